@@ -56,7 +56,13 @@ def typed_feed(raw: DataFrame) -> DataFrame:
     """
     parsed = _parsed()
     valid = raw.where(rejection_reason().isNull())
-    typed = valid.select([parsed[f].alias(f) for f in presets.FEED_FIELDS])
+    # Each typed value is guarded by its raw value being present (same result: a
+    # null text parses to null).  The guard keeps the projected expressions from
+    # matching sub-expressions of the validation filter; otherwise the optimizer's
+    # constraint propagation doubles its constraint set once per typed field.
+    typed = valid.select([
+        (F.col(f) if f in presets.FEED_TEXT_FIELDS else F.when(F.col(f).isNotNull(), parsed[f])).alias(f)
+        for f in presets.FEED_FIELDS])
     return typed.select(
         "*",
         F.month("fecha_corte").alias("mes"),
