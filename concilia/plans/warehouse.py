@@ -330,6 +330,10 @@ JOIN patrimonios_autonomos n
 WHERE p.codigo_neg <> 1
 """
 
+EXTRACT_BY_YEAR_SQL = f"""
+SELECT * FROM ({WIDE_REPORT_SQL}) w WHERE fecha_corte BETWEEN DATE '{presets.HISTORY_START}' AND DATE '2025-12-31'
+"""
+
 NORMALIZED_REPORT_SQL = f"""
 SELECT w.*, CAST(month(fecha_corte) AS INTEGER) AS mes, CAST(year(fecha_corte) AS INTEGER) AS anho,
     CAST(fecha_corte - DATE '1899-12-30' AS INTEGER) AS fecha_num,
