@@ -84,7 +84,9 @@ def wide_report(pivot: DataFrame, registry: DataFrame,
     A report row pairs with every registry row equal on entity type, entity code,
     fund subtype and fund code (nulls never match); unmatched rows vanish.  Rows
     whose fund code is null or in ``excluded_funds`` are dropped after the pivot,
-    because the fund code is itself a pivoted sum.
+    because the fund code is itself a pivoted sum.  An identifier sum outside
+    its integer type (repeated facts can inflate it) becomes null instead of
+    failing the whole report.
     """
     joined = join_registry(pivot, registry, [("tipo_entidad", "tipo_entidad"), ("codigo_entidad", "codigo_entidad"),
                                              ("sbtipo_neg", "subtipo_patrimonio"), ("codigo_neg", "codigo_patrimonio")])
@@ -93,19 +95,19 @@ def wide_report(pivot: DataFrame, registry: DataFrame,
     return kept.select(
         pivot["fecha"].alias("fecha_corte"),
         pivot["tipo_entidad"], pivot["nombre_tipo_entidad"], pivot["codigo_entidad"], pivot["nombre_entidad"],
-        pivot["tipo_neg"].cast("int").alias("tipo_patrimonio"),
+        pivot["tipo_neg"].try_cast("int").alias("tipo_patrimonio"),
         r["nombre_tipo_patrimonio"],
-        pivot["sbtipo_neg"].cast("int").alias("subtipo_patrimonio"),
+        pivot["sbtipo_neg"].try_cast("int").alias("subtipo_patrimonio"),
         r["estado"],
         decode_labels(r["estado"], presets.STATUS_LABELS).alias("descrip_estado"),
         r["cerrado"],
         decode_labels(r["cerrado"], presets.CLOSED_LABELS).alias("descrip_cerrado"),
         r["fecha_hasta_trans"],
         effective_status(pivot["fecha"], r["fecha_hasta_trans"]).alias("estado_real"),
-        pivot["codigo_neg"].cast("long").alias("codigo_neg"),
-        pivot["princ_compar"].cast("int").alias("princ_compar"),
-        pivot["tipo_participa"].cast("int").alias("tipo_participa"),
-        share_class_group(pivot["tipo_participa"].cast("int")).alias("descrip_tip_pat"),
+        pivot["codigo_neg"].try_cast("long").alias("codigo_neg"),
+        pivot["princ_compar"].try_cast("int").alias("princ_compar"),
+        pivot["tipo_participa"].try_cast("int").alias("tipo_participa"),
+        share_class_group(pivot["tipo_participa"].try_cast("int")).alias("descrip_tip_pat"),
         *[pivot[m] for m in presets.WAREHOUSE_MEASURES],
     )
 
@@ -303,24 +305,24 @@ _MEASURES_SQL = ", ".join(f"p.{m}" for m in presets.WAREHOUSE_MEASURES)
 
 WIDE_REPORT_SQL = f"""
 SELECT p.fecha AS fecha_corte, p.tipo_entidad, p.nombre_tipo_entidad, p.codigo_entidad, p.nombre_entidad,
-    CAST(trunc(p.tipo_neg) AS INTEGER) AS tipo_patrimonio, n.nombre_tipo_patrimonio,
-    CAST(trunc(p.sbtipo_neg) AS INTEGER) AS subtipo_patrimonio, n.estado,
+    TRY_CAST(trunc(p.tipo_neg) AS INTEGER) AS tipo_patrimonio, n.nombre_tipo_patrimonio,
+    TRY_CAST(trunc(p.sbtipo_neg) AS INTEGER) AS subtipo_patrimonio, n.estado,
     CASE n.estado WHEN 1 THEN 'Activo' WHEN 2 THEN 'Liquidación' WHEN 3 THEN 'Inactivo' END AS descrip_estado,
     n.cerrado,
     CASE n.cerrado WHEN 0 THEN 'Activo' WHEN 1 THEN 'Cerrado' END AS descrip_cerrado,
     n.fecha_hasta_trans,
     CASE WHEN p.fecha <= n.fecha_hasta_trans OR n.fecha_hasta_trans IS NULL THEN 'Activo' ELSE 'Cerrado' END
         AS estado_real,
-    CAST(trunc(p.codigo_neg) AS BIGINT) AS codigo_neg,
-    CAST(trunc(p.princ_compar) AS INTEGER) AS princ_compar,
-    CAST(trunc(p.tipo_participa) AS INTEGER) AS tipo_participa,
+    TRY_CAST(trunc(p.codigo_neg) AS BIGINT) AS codigo_neg,
+    TRY_CAST(trunc(p.princ_compar) AS INTEGER) AS princ_compar,
+    TRY_CAST(trunc(p.tipo_participa) AS INTEGER) AS tipo_participa,
     CASE
-        WHEN trunc(p.tipo_participa) BETWEEN 100 AND 399 THEN 'Clientes inversionistas'
-        WHEN trunc(p.tipo_participa) BETWEEN 400 AND 499 THEN 'Inversionistas institucionales y/o profesionales'
-        WHEN trunc(p.tipo_participa) BETWEEN 500 AND 599 THEN 'Clientes inversionistas'
-        WHEN trunc(p.tipo_participa) BETWEEN 600 AND 699 THEN 'Cuentas omnibus'
-        WHEN trunc(p.tipo_participa) BETWEEN 700 AND 799 THEN 'Otros inversionistas'
-        WHEN trunc(p.tipo_participa) BETWEEN 800 AND 899 THEN 'Otros tipos de participaciones'
+        WHEN TRY_CAST(trunc(p.tipo_participa) AS INTEGER) BETWEEN 100 AND 399 THEN 'Clientes inversionistas'
+        WHEN TRY_CAST(trunc(p.tipo_participa) AS INTEGER) BETWEEN 400 AND 499 THEN 'Inversionistas institucionales y/o profesionales'
+        WHEN TRY_CAST(trunc(p.tipo_participa) AS INTEGER) BETWEEN 500 AND 599 THEN 'Clientes inversionistas'
+        WHEN TRY_CAST(trunc(p.tipo_participa) AS INTEGER) BETWEEN 600 AND 699 THEN 'Cuentas omnibus'
+        WHEN TRY_CAST(trunc(p.tipo_participa) AS INTEGER) BETWEEN 700 AND 799 THEN 'Otros inversionistas'
+        WHEN TRY_CAST(trunc(p.tipo_participa) AS INTEGER) BETWEEN 800 AND 899 THEN 'Otros tipos de participaciones'
         ELSE 'NA' END AS descrip_tip_pat,
     {_MEASURES_SQL}
 FROM ({PIVOT_REPORT_CELLS_SQL}) p
