@@ -10,7 +10,9 @@ import pytest
 
 from conftest import duck
 from frames import diff_rows
-from concilia.plans import feed_quality, gaps, reconcile, schedule, warehouse
+import tempfile
+
+from concilia.plans import backfill, feed_quality, gaps, reconcile, schedule, warehouse
 from concilia.streaming import feed_stream
 
 CASES = {
@@ -68,6 +70,8 @@ CASES = {
     "series_completeness": (gaps.series_completeness_job, gaps.SERIES_COMPLETENESS_SQL),
     "presence_matrix": (gaps.presence_matrix_job, gaps.PRESENCE_MATRIX_SQL),
     "global_missing_dates": (gaps.global_missing_dates, gaps.GLOBAL_MISSING_DATES_SQL),
+    "audit_backfill": (lambda s, d: backfill.audit_backfill(s, d, tempfile.mkdtemp(prefix="run-", dir="/tmp")),
+                       backfill.AUDIT_BACKFILL_SQL),
 }
 
 
