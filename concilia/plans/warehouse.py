@@ -48,20 +48,22 @@ def _window_days(days: DataFrame, start: str | None, end: str | None) -> DataFra
 
 def report_facts(fact: DataFrame, cells: DataFrame, days: DataFrame, entities: DataFrame,
                  start: str | None = None, end: str | None = None,
-                 report_format: int = presets.REPORT_FORMAT, report_type: int = presets.REPORT_TYPE) -> DataFrame:
+                 report_format: int = presets.REPORT_FORMAT, report_type: int = presets.REPORT_TYPE,
+                 tie_bounds: tuple | None = None) -> DataFrame:
     """Facts of the daily fund report joined to their day, entity and cell position.
 
     Facts of other formats or report types, and facts without a matching day or
     entity, drop.  With a window, the fact scan also gets the range of ``tie_id``
-    of the window's days (two scalars from the small day table), which Parquet
-    uses to skip row groups; the join still decides membership exactly.
+    of the window's days (two scalars from the small day table, or ``tie_bounds``
+    when the caller already has them), which Parquet uses to skip row groups and
+    partitions; the join still decides membership exactly.
     """
     report_cells = cells.where((F.col("nivel1") == report_format) & (F.col("tipo_informe") == report_type)) \
         .select("inm_id", "nivel2", "nivel4")
     window_days = _window_days(days, start, end)
     facts = fact.select("inm_id", "tie_id", "ent_id", "valor")
     if start is not None or end is not None:
-        lo, hi = window_days.agg(F.min("tie_id"), F.max("tie_id")).first()
+        lo, hi = tie_bounds if tie_bounds is not None else window_days.agg(F.min("tie_id"), F.max("tie_id")).first()
         if lo is None:
             facts = facts.where(F.lit(False))
         else:
@@ -69,6 +71,21 @@ def report_facts(fact: DataFrame, cells: DataFrame, days: DataFrame, entities: D
     return star_join(facts, report_cells, window_days, entities)
 
 
+def year_tie_bounds(days: DataFrame, pieces: list[tuple[str, str]]) -> dict[tuple[str, str], tuple]:
+    """``tie_id`` range of the days of every piece, in one aggregation over the day table (one row per piece)."""
+    if not pieces:
+        return {}
+    label = None
+    for lo, hi in pieces:
+        cond = F.col("fecha").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
+        value = F.lit(f"{lo}_{hi}")
+        label = F.when(cond, value) if label is None else label.when(cond, value)
+    rows = (days.select(label.alias("piece"), "tie_id").where(F.col("piece").isNotNull())
+            .groupBy("piece").agg(F.min("tie_id").alias("lo"), F.max("tie_id").alias("hi")).collect())
+    found = {r["piece"]: (r["lo"], r["hi"]) for r in rows}
+    return {(lo, hi): found.get(f"{lo}_{hi}", (None, None)) for lo, hi in pieces}
+
+
 def pivot_report_cells(facts: DataFrame) -> DataFrame:
     """One wide row per (day, entity, report row); column k is the sum of the facts of cell k.
 
@@ -131,16 +148,17 @@ def _star(spark: SparkSession, data_dir: str):
             read_table(spark, data_dir, "tiempo"), read_table(spark, data_dir, "entidades"))
 
 
-def build_pivot(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def build_pivot(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
+                tie_bounds: tuple | None = None) -> DataFrame:
     """Pivoted report cells over a date window, before the registry join."""
-    return pivot_report_cells(report_facts(*_star(spark, data_dir), start=start, end=end))
+    return pivot_report_cells(report_facts(*_star(spark, data_dir), start=start, end=end, tie_bounds=tie_bounds))
 
 
 def build_wide_report(spark: SparkSession, data_dir: str, start: str | None = None,
-                      end: str | None = None) -> DataFrame:
+                      end: str | None = None, tie_bounds: tuple | None = None) -> DataFrame:
     """The wide report over ``[start, end]`` (open bounds: all dates), read from ``data_dir``."""
     registry = read_table(spark, data_dir, "patrimonios_autonomos")
-    return wide_report(build_pivot(spark, data_dir, start, end), registry)
+    return wide_report(build_pivot(spark, data_dir, start, end, tie_bounds), registry)
 
 
 def wide_report_by_year(spark: SparkSession, data_dir: str, start: str = presets.HISTORY_START,
@@ -150,7 +168,9 @@ def wide_report_by_year(spark: SparkSession, data_dir: str, start: str = presets
     Each piece is its own scan with its own pushed ``tie_id`` range; cutting by
     year neither adds, drops nor repeats a row.
     """
-    pieces = [build_wide_report(spark, data_dir, lo, hi) for lo, hi in year_periods(start, end)]
+    periods = year_periods(start, end)
+    bounds = year_tie_bounds(read_table(spark, data_dir, "tiempo"), periods)
+    pieces = [build_wide_report(spark, data_dir, lo, hi, bounds[(lo, hi)]) for lo, hi in periods]
     if not pieces:
         return build_wide_report(spark, data_dir, start, end)
     out = pieces[0]

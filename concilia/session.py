@@ -10,6 +10,7 @@ that same shared checkpoint folder, so a lost executor only costs a re-read.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,20 @@ OUTPUT_DIR_CONF = "spark.concilia.outputDir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; raises when none is set."""
+    """The shared checkpoint folder named by the session.
+
+    A cluster session must name one (``spark.checkpoint.dir``); a ``local[...]``
+    session without one gets a fresh folder of its own, since its only machine
+    is the local one.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-    return d
+    if d:
+        return d
+    if spark.sparkContext.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="concilia-")
+        spark.sparkContext.setCheckpointDir(d)
+        return d
+    raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors for this job")
 
 
 def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
