@@ -28,7 +28,7 @@ from concilia.plans.reconcile import (F_SIDE, OUT, W_SIDE, _label_counts, feed_s
                                       tallies, unmatched_identities, warehouse_side)
 from concilia.plans.schedule import calendar
 from concilia.plans.warehouse import NORMALIZED_COLUMNS, build_wide_report, normalize_report, year_tie_bounds
-from concilia.session import materialize, output_root
+from concilia.session import materialize, output_root, window_folder
 from concilia.sources.delimited import read_delimited, run_folder_path, write_delimited
 from concilia.sources.feed import TYPED_FEED_COLUMNS
 from concilia.sources.tables import read_table
@@ -193,7 +193,6 @@ def run_summary(spark: SparkSession, data_dir: str, start: str | None = None, en
                 output_dir: str | None = None) -> DataFrame:
     """The three-row summary of an audit over ``[start, end]`` (default: all dates); files are written too."""
     w, f = warehouse_side(spark, data_dir, start, end), feed_side(spark, data_dir, start, end)
-    label = f"{start or 'inicio'}_{end or 'fin'}"
-    folder = os.path.join(output_root(spark, output_dir), presets.REPORT_FOLDER, "ventanas", label)
+    folder = window_folder(spark, start, end, output_dir)
     audit_window(spark, w, f, folder, with_gaps=False)
     return read_delimited(spark, os.path.join(folder, OUTPUT_FILES["summary"]), SUMMARY_SCHEMA)

@@ -9,12 +9,15 @@ fund's dates and expanded with ``sequence``, so no funds-by-dates grid is built.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from concilia.plans.reconcile import feed_side
-from concilia.plans.warehouse import build_wide_report, WIDE_REPORT_SQL
-from concilia.plans.reconcile import TYPED_FEED_SQL
+from concilia.plans.reconcile import TYPED_FEED_SQL, feed_side
+from concilia.plans.warehouse import WIDE_REPORT_SQL, build_wide_report
+from concilia.session import materialize, window_folder
+from concilia.sources.delimited import write_delimited
 
 
 def series_pairs(df: DataFrame, series: str, date: str) -> DataFrame:
@@ -105,11 +108,16 @@ def missing_days(df: DataFrame, date: str) -> DataFrame:
 # --- jobs over a folder of tables -------------------------------------------------------------
 
 
-def date_gaps_observed(spark: SparkSession, data_dir: str, start: str | None = None,
-                       end: str | None = None) -> DataFrame:
-    """Each fund's missing report dates inside its span, among dates on which any fund reported."""
+def date_gaps_observed(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
+                       output_dir: str | None = None) -> DataFrame:
+    """Each fund's missing report dates inside its span, among dates on which any fund reported.
+
+    Every row carries the run's processing time; the gap file is written pipe-separated.
+    """
     w = build_wide_report(spark, data_dir, start, end)
-    return gap_report(observed_gaps(w, "codigo_neg", "fecha_corte"))
+    result = materialize(gap_report(observed_gaps(w, "codigo_neg", "fecha_corte")))
+    write_delimited(result, os.path.join(window_folder(spark, start, end, output_dir), "missing_dates"))
+    return result
 
 
 def date_gaps_calendar(spark: SparkSession, data_dir: str, start: str | None = None,

@@ -19,6 +19,8 @@ Two aggregations carry every result here:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from concilia.operators.joins import restore_rows, rows_for_keys
 from concilia.plans.warehouse import (NORMALIZED_COLUMNS, NORMALIZED_REPORT_SQL, WIDE_REPORT_SQL, build_wide_report,
                                       normalize_report)
 from concilia.sources.feed import TYPED_FEED_COLUMNS, feed_in_window, quarantined_feed, typed_feed
+from concilia.session import materialize, output_root, window_folder
+from concilia.sources.delimited import write_delimited
 from concilia.sources.tables import read_table
 
 W_SIDE = presets.WAREHOUSE_SIDE
@@ -189,10 +193,18 @@ def reconcile_counts_job(spark: SparkSession, data_dir: str, start: str | None =
     return reconcile_counts(*_sides(spark, data_dir, start, end))
 
 
-def surplus_report_job(spark: SparkSession, data_dir: str, start: str | None = None,
-                       end: str | None = None) -> DataFrame:
-    """The 'by date' rows: keys where the warehouse holds more rows than the feed."""
-    return surplus_report(reconcile_counts_job(spark, data_dir, start, end))
+def surplus_report_job(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
+                       output_dir: str | None = None) -> DataFrame:
+    """The 'by date' rows: keys where the warehouse holds more rows than the feed.
+
+    The pipe-separated file is written whenever any key differs, even when no key
+    has a warehouse surplus (then it holds only the header).
+    """
+    counts = materialize(reconcile_counts_job(spark, data_dir, start, end))
+    surplus = surplus_report(counts)
+    if not counts.where(F.col("bool") == 1).isEmpty():
+        write_delimited(surplus, os.path.join(window_folder(spark, start, end, output_dir), "surplus_by_date"))
+    return surplus
 
 
 def classify_counts_raw_job(spark: SparkSession, data_dir: str, start: str | None = None,
@@ -260,16 +272,30 @@ def _missing(spark, data_dir, start, end, side: str, gated: bool, fan_out: bool)
     return out.select(*columns)
 
 
-def missing_from_warehouse(spark: SparkSession, data_dir: str, start: str | None = None,
-                           end: str | None = None) -> DataFrame:
-    """Feed rows with no identity match in the warehouse, within keys where the feed has more rows."""
-    return _missing(spark, data_dir, start, end, "right", gated=True, fan_out=False)
+def _written_if_rows(spark, rows: DataFrame, start, end, output_dir, name: str) -> DataFrame:
+    rows = materialize(rows)
+    write_delimited(rows, os.path.join(window_folder(spark, start, end, output_dir), name), skip_empty=True)
+    return rows
 
 
-def missing_from_feed(spark: SparkSession, data_dir: str, start: str | None = None,
-                      end: str | None = None) -> DataFrame:
-    """Warehouse rows with no identity match in the feed, within keys where the warehouse has more rows."""
-    return _missing(spark, data_dir, start, end, "left", gated=True, fan_out=False)
+def missing_from_warehouse(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
+                           output_dir: str | None = None) -> DataFrame:
+    """Feed rows with no identity match in the warehouse, within keys where the feed has more rows.
+
+    Also written pipe-separated, only when there are such rows.
+    """
+    rows = _missing(spark, data_dir, start, end, "right", gated=True, fan_out=False)
+    return _written_if_rows(spark, rows, start, end, output_dir, "no_records_warehouse")
+
+
+def missing_from_feed(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
+                      output_dir: str | None = None) -> DataFrame:
+    """Warehouse rows with no identity match in the feed, within keys where the warehouse has more rows.
+
+    Also written pipe-separated, only when there are such rows.
+    """
+    rows = _missing(spark, data_dir, start, end, "left", gated=True, fan_out=False)
+    return _written_if_rows(spark, rows, start, end, output_dir, "no_records_feed")
 
 
 def missing_from_warehouse_all_keys(spark: SparkSession, data_dir: str, start: str | None = None,
@@ -298,10 +324,6 @@ def missing_from_feed_fan_out(spark: SparkSession, data_dir: str, start: str | N
 
 def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Types the feed, writes the typed table and the quarantine table, returns the typed table."""
-    import os
-
-    from concilia.session import output_root
-
     raw = read_table(spark, data_dir, "feed_f523")
     root = os.path.join(output_root(spark, output_dir), "tables")
     typed_feed(raw).write.mode("overwrite").parquet(os.path.join(root, "feed_typed"))
@@ -311,10 +333,6 @@ def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rejected raw feed records with the first failing field; also written as a table."""
-    import os
-
-    from concilia.session import output_root
-
     path = os.path.join(output_root(spark, output_dir), "tables", "feed_quarantine")
     quarantined_feed(read_table(spark, data_dir, "feed_f523")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

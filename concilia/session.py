@@ -60,3 +60,9 @@ def materialize(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def window_folder(spark: SparkSession, start: str | None, end: str | None, output_dir: str | None = None) -> str:
+    """Folder of the report files of an audit over an explicit date window (not tied to a run date)."""
+    label = f"{start or 'inicio'}_{end or 'fin'}"
+    return os.path.join(output_root(spark, output_dir), "F-523", "ventanas", label)
