@@ -10,6 +10,7 @@ that same shared checkpoint folder, so a lost executor only costs a re-read.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -66,3 +67,23 @@ def window_folder(spark: SparkSession, start: str | None, end: str | None, outpu
     """Folder of the report files of an audit over an explicit date window (not tied to a run date)."""
     label = f"{start or 'inicio'}_{end or 'fin'}"
     return os.path.join(output_root(spark, output_dir), "F-523", "ventanas", label)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by the session's Python workers (once per application).
+
+    Only the paged REST reader runs Python on executors.  Clusters usually have
+    the package installed on every node; shipping it as a zip with ``addPyFile``
+    also covers sessions whose workers start elsewhere.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="concilia-package-")
+    archive = shutil.make_archive(os.path.join(staging, "concilia"), "zip", os.path.dirname(package_dir), "concilia")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

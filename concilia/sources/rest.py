@@ -16,7 +16,7 @@ option instead of ``url``.
 
 Usage::
 
-    spark.dataSource.register(PagedFeedSource)
+    register_paged_feed(spark)
     df = (spark.read.format("paged_feed").option("url", url)
           .option("start", "2016-01-01").option("end", "2025-12-31").load())
 """
@@ -115,3 +115,11 @@ class PagedFeedSource(DataSource):
 
     def reader(self, schema) -> PagedFeedReader:
         return PagedFeedReader(dict(self.options), [f.name for f in schema.fields])
+
+
+def register_paged_feed(spark) -> None:
+    """Registers the ``paged_feed`` source and makes its reader importable on the workers."""
+    from concilia.session import ship_package
+
+    ship_package(spark)
+    spark.dataSource.register(PagedFeedSource)

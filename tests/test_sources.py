@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from concilia.sources.jdbc import period_predicates
-from concilia.sources.rest import PagedFeedSource, where_clause
+from concilia.sources.rest import register_paged_feed, where_clause
 
 PIECE = "2024-01-01_2024-12-31"
 
@@ -33,7 +33,7 @@ def _save(pages: dict[int, object]) -> str:
 
 
 def _read(spark, folder, page_size=2):
-    spark.dataSource.register(PagedFeedSource)
+    register_paged_feed(spark)
     return (spark.read.format("paged_feed").option("pages", folder).option("start", "2024-01-01")
             .option("end", "2024-12-31").option("pageSize", page_size).load())
 
