@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from concilia import __version__
 from concilia.functions.dates import record_key
 from concilia.plans.reconcile import _label_counts, warehouse_side
 from concilia.plans.schedule import calendar, late_rows
@@ -52,8 +53,12 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
 
 
 def stream_folder(spark: SparkSession, name: str, source: str, output_dir: str | None = None) -> str:
-    """A stable folder for one stream over one source: its checkpoints and tables live here."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    """A stable folder for one stream over one source: its checkpoints and tables live here.
+
+    The package version is part of the name, so a changed query never resumes from
+    a checkpoint written by another version of it.
+    """
+    tag = hashlib.sha1(f"{__version__}|{source}".encode()).hexdigest()[:12]
     return os.path.join(output_root(spark, output_dir), "streams", f"{name}-{tag}")
 
 
