@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concilia import presets
@@ -60,3 +62,14 @@ def run_folder(c: Column | str, root: str = presets.REPORT_FOLDER) -> Column:
 def format_date(c: Column | str, fmt: str = "dd/MM/yyyy") -> Column:
     """Date as text, day-first by default."""
     return F.date_format(_col(c), fmt)
+
+
+def date_parts(df: DataFrame, date: str, month: str = "mes", year: str = "anho") -> DataFrame:
+    """Adds the month and year of ``date``."""
+    return df.withColumns({month: F.month(date), year: F.year(date)})
+
+
+def stamp_run(df: DataFrame, run_ts: _dt.datetime | None = None, name: str = "fecha_proceso") -> DataFrame:
+    """Adds one processing timestamp to every row: ``run_ts``, or the query's current time."""
+    value = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
+    return df.withColumn(name, value)

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from concilia.functions.dates import stamp_run
 from concilia.plans.reconcile import TYPED_FEED_SQL, feed_side
 from concilia.plans.warehouse import WIDE_REPORT_SQL, build_wide_report
 from concilia.session import materialize, window_folder
@@ -66,10 +67,9 @@ def observed_gaps(df: DataFrame, series: str, date: str) -> DataFrame:
 
 def gap_report(gaps: DataFrame, series: str = "codigo_neg", fund_copy: str = "codigo_negocio") -> DataFrame:
     """The gap file's columns, stamped with one processing time for the whole run."""
-    return gaps.select(
+    return stamp_run(gaps.select(
         series, "fecha_minima", "fecha_maxima", "cantidad", "r_teoricos", "diferencia",
-        F.lit(True).alias("validacion"), "fecha", F.col(series).alias(fund_copy),
-        F.current_timestamp().alias("fecha_proceso"))
+        F.lit(True).alias("validacion"), "fecha", F.col(series).alias(fund_copy)))
 
 
 def series_completeness(df: DataFrame, series: str, date: str) -> DataFrame:

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from concilia import presets
 from concilia.functions.dates import record_key
-from concilia.functions.labels import classify_counts, difference_flag, difference_label
+from concilia.functions.labels import classify_counts
 from concilia.operators.aggregates import count_both_sides, identity_tally, key_tally
+from concilia.operators.filters import add_verdict, flag_difference
 from concilia.operators.joins import restore_rows, rows_for_keys
 from concilia.plans.warehouse import (NORMALIZED_COLUMNS, NORMALIZED_REPORT_SQL, WIDE_REPORT_SQL, build_wide_report,
                                       normalize_report)
@@ -68,16 +69,11 @@ def reconcile_counts(left: DataFrame, right: DataFrame, left_cols=W_SIDE, right_
 
 
 def _label_counts(counts: DataFrame) -> DataFrame:
-    lc, rc = F.col("n_left"), F.col("n_right")
-    return counts.select(
-        record_key(OUT.date, OUT.fund).alias("key"),
-        F.col(OUT.date), F.col(OUT.fund),
-        lc.alias("cantidad_teradata"), rc.alias("cantidad_datos_abiertos"),
-        (lc - rc).alias("diferencia"),
-        difference_flag(lc - rc).alias("bool"),
-        difference_label(lc - rc).alias("validacion"),
-        classify_counts(lc, rc).alias("observacion"),
-    )
+    named = counts.select(record_key(OUT.date, OUT.fund).alias("key"), F.col(OUT.date), F.col(OUT.fund),
+                          F.col("n_left").alias("cantidad_teradata"),
+                          F.col("n_right").alias("cantidad_datos_abiertos"))
+    return add_verdict(flag_difference(named, "cantidad_teradata", "cantidad_datos_abiertos"),
+                       "cantidad_teradata", "cantidad_datos_abiertos")
 
 
 def classify_counts_raw(left: DataFrame, right: DataFrame, left_cols=W_SIDE, right_cols=F_SIDE) -> DataFrame:

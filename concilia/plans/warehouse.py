@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concilia import presets
-from concilia.functions.dates import date_serial, record_key
+from concilia.functions.dates import date_parts, date_serial, record_key
 from concilia.functions.labels import decode_labels, effective_status, share_class_group
 from concilia.operators.aggregates import pivot_attributes
 from concilia.operators.calendar import year_periods
+from concilia.operators.filters import exclude_codes, filter_window, select_report
 from concilia.operators.joins import join_registry, star_join, unmatched_rows
 from concilia.session import output_root
 from concilia.sources.delimited import write_delimited
@@ -37,15 +38,6 @@ WIDE_REPORT_COLUMNS = [
 NORMALIZED_COLUMNS = [*WIDE_REPORT_COLUMNS, "mes", "anho", "fecha_num", "key"]
 
 
-def _window_days(days: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col("fecha") >= F.lit(start).cast("date"))
-    if end is not None:
-        cond = cond & (F.col("fecha") <= F.lit(end).cast("date"))
-    return days.where(cond)
-
-
 def report_facts(fact: DataFrame, cells: DataFrame, days: DataFrame, entities: DataFrame,
                  start: str | None = None, end: str | None = None,
                  report_format: int = presets.REPORT_FORMAT, report_type: int = presets.REPORT_TYPE,
@@ -58,9 +50,8 @@ def report_facts(fact: DataFrame, cells: DataFrame, days: DataFrame, entities: D
     when the caller already has them), which Parquet uses to skip row groups and
     partitions; the join still decides membership exactly.
     """
-    report_cells = cells.where((F.col("nivel1") == report_format) & (F.col("tipo_informe") == report_type)) \
-        .select("inm_id", "nivel2", "nivel4")
-    window_days = _window_days(days, start, end)
+    report_cells = select_report(cells, report_format, report_type).select("inm_id", "nivel2", "nivel4")
+    window_days = filter_window(days, "fecha", start, end)
     facts = fact.select("inm_id", "tie_id", "ent_id", "valor")
     if start is not None or end is not None:
         lo, hi = tie_bounds if tie_bounds is not None else window_days.agg(F.min("tie_id"), F.max("tie_id")).first()
@@ -107,7 +98,7 @@ def wide_report(pivot: DataFrame, registry: DataFrame,
     """
     joined = join_registry(pivot, registry, [("tipo_entidad", "tipo_entidad"), ("codigo_entidad", "codigo_entidad"),
                                              ("sbtipo_neg", "subtipo_patrimonio"), ("codigo_neg", "codigo_patrimonio")])
-    kept = joined.where(pivot["codigo_neg"].isNotNull() & ~pivot["codigo_neg"].isin(*excluded_funds))
+    kept = exclude_codes(joined, "codigo_neg", excluded_funds)
     r = registry
     return kept.select(
         pivot["fecha"].alias("fecha_corte"),
@@ -131,13 +122,8 @@ def wide_report(pivot: DataFrame, registry: DataFrame,
 
 def normalize_report(report: DataFrame) -> DataFrame:
     """Adds mes, anho, fecha_num (spreadsheet serial) and key, as the audit compares them."""
-    return report.select(
-        *WIDE_REPORT_COLUMNS,
-        F.month("fecha_corte").alias("mes"),
-        F.year("fecha_corte").alias("anho"),
-        date_serial("fecha_corte").alias("fecha_num"),
-        record_key("fecha_corte", "codigo_neg").alias("key"),
-    )
+    return date_parts(report.select(*WIDE_REPORT_COLUMNS), "fecha_corte").select(
+        "*", date_serial("fecha_corte").alias("fecha_num"), record_key("fecha_corte", "codigo_neg").alias("key"))
 
 
 # --- jobs over a folder of tables -------------------------------------------------------------

@@ -53,3 +53,12 @@ def run_folder_path(root: str, run_date: str | _dt.date) -> str:
     d = _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
     month = f"{d.month:02d}_{presets.MONTH_NAMES[d.month - 1]}"
     return os.path.join(root, presets.REPORT_FOLDER, str(d.year), month, f"{d.day:02d}")
+
+
+def write_by_run_date(df: DataFrame, root: str, name: str, run_date: str | _dt.date, skip_empty: bool = False) -> str | None:
+    """Writes one output of a run under its run-date folder; returns its path, or None when nothing was written.
+
+    A rerun on the same day replaces the output.
+    """
+    path = os.path.join(run_folder_path(root, run_date), name)
+    return path if write_delimited(df, path, skip_empty) else None

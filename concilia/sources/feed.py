@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concilia import presets
-from concilia.functions.dates import date_serial, parse_cutoff_date
+from concilia.functions.dates import date_parts, date_serial, parse_cutoff_date
 from concilia.functions.parse import fails, parse_decimal_text, parse_integer_text, parse_timestamp_text
+from concilia.operators.filters import filter_window
 
 TYPED_FEED_COLUMNS = [
     *presets.FEED_FIELDS, "mes", "anho", "fecha_num", "key",
@@ -63,10 +64,8 @@ def typed_feed(raw: DataFrame) -> DataFrame:
     typed = valid.select([
         (F.col(f) if f in presets.FEED_TEXT_FIELDS else F.when(F.col(f).isNotNull(), parsed[f])).alias(f)
         for f in presets.FEED_FIELDS])
-    return typed.select(
+    return date_parts(typed, "fecha_corte").select(
         "*",
-        F.month("fecha_corte").alias("mes"),
-        F.year("fecha_corte").alias("anho"),
         date_serial("fecha_corte").alias("fecha_num"),
         F.concat(date_serial("fecha_corte").cast("string"), F.col("codigo_negocio").cast("string")).alias("key"),
     )
@@ -80,9 +79,4 @@ def quarantined_feed(raw: DataFrame) -> DataFrame:
 def feed_in_window(feed: DataFrame, start: str | None = None, end: str | None = None,
                    date: str = "fecha_corte") -> DataFrame:
     """Typed feed rows with cut-off date in ``[start, end]`` (either bound may be open)."""
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col(date) >= F.lit(start).cast("date"))
-    if end is not None:
-        cond = cond & (F.col(date) <= F.lit(end).cast("date"))
-    return feed.where(cond)
+    return filter_window(feed, date, start, end)
