@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from concilia import presets
 
 
+# A full ISO calendar date at the start of the text; Spark's cast would also take '2024' or '2024-01'.
+ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -20,7 +24,8 @@ def parse_cutoff_date(c: Column | str) -> Column:
     Returns null for null or unparseable text instead of failing the query.
     """
     c = _col(c)
-    return F.coalesce(c.try_cast("date"), F.try_to_date(c, "d/M/yyyy"))
+    iso = F.when(c.rlike(ISO_DATE_PREFIX), c.try_cast("date"))
+    return F.coalesce(iso, F.try_to_date(c, "d/M/yyyy"))
 
 
 def date_serial(c: Column | str) -> Column:

@@ -28,7 +28,8 @@ def parse_decimal_text(c: Column | str, target: str = DECIMAL_TYPE) -> Column:
 
 def parse_timestamp_text(c: Column | str) -> Column:
     """Timestamp of an ISO date-time text such as ``2024-01-04T06:12:33.000``; null when invalid."""
-    return _col(c).try_cast("timestamp")
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), c.try_cast("timestamp"))
 
 
 def fails(raw: Column | str, parsed: Column) -> Column:

@@ -65,3 +65,17 @@ def test_date_parts_run_stamp_and_run_folder(spark):
     path = write_by_run_date(df, root, "summary", "2024-03-11")
     assert path == os.path.join(root, "F-523", "2024", "03_Marzo", "11", "summary") and os.path.isdir(path)
     assert write_by_run_date(df.limit(0), root, "empty", "2024-03-11", skip_empty=True) is None
+
+
+def test_cutoff_dates_need_a_whole_date(spark):
+    from concilia.functions.dates import parse_cutoff_date
+    from concilia.functions.parse import parse_integer_text, parse_timestamp_text
+
+    texts = ["2024-01-02T00:00:00.000", "02/01/2024", "2/1/2024", "2024", "2024-01", "31/02/2024", None, "N/D"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r.d for r in df.select(parse_cutoff_date("s").alias("d")).collect()]
+    assert got == [dt.date(2024, 1, 2), dt.date(2024, 1, 2), dt.date(2024, 1, 2), None, None, None, None, None]
+    ts = [r.t for r in df.select(parse_timestamp_text("s").alias("t")).collect()]
+    assert ts[0] == dt.datetime(2024, 1, 2) and ts[3] is None
+    ints = spark.createDataFrame([("5",), ("5.0",), ("5.5",), ("x",), (None,)], "s string")
+    assert [r.i for r in ints.select(parse_integer_text("s").alias("i")).collect()] == [5, 5, None, None, None]
