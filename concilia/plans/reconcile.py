@@ -140,7 +140,7 @@ def unmatched_identities(ids: DataFrame, keys: DataFrame, side: str, gated: bool
     """Identities whose rows on ``side`` ('left' or 'right') have no partner on the other side.
 
     With ``gated`` only keys where that side holds more rows are searched, as the
-    original audit did; a key can then differ and yield no identity.
+    audit's missing-row files are defined; a key can then differ and yield no identity.
     """
     mine, other = ("n_left", "n_right") if side == "left" else ("n_right", "n_left")
     out = ids.where((F.col(mine) > 0) & (F.col(other) == 0))
@@ -157,7 +157,7 @@ def missing_rows(rows: DataFrame, cols, unmatched: DataFrame) -> DataFrame:
 
 
 def missing_rows_fan_out(rows: DataFrame, cols, missing: DataFrame) -> DataFrame:
-    """The original drill-down: each unmatched row paired with every row of its (date, fund, class).
+    """The fan-out drill-down: each unmatched row paired with every row of its (date, fund, class).
 
     Identity columns come from the unmatched row, the others from its partner,
     so m unmatched rows among k rows sharing (date, fund, class) give m * k rows.
@@ -308,13 +308,13 @@ def missing_from_feed_all_keys(spark: SparkSession, data_dir: str, start: str |
 
 def missing_from_warehouse_fan_out(spark: SparkSession, data_dir: str, start: str | None = None,
                                    end: str | None = None) -> DataFrame:
-    """The original missing-from-warehouse file, joined back on (date, fund, class) only."""
+    """Missing-from-warehouse rows in the fan-out layout: joined back on (date, fund, class) only."""
     return _missing(spark, data_dir, start, end, "right", gated=True, fan_out=True)
 
 
 def missing_from_feed_fan_out(spark: SparkSession, data_dir: str, start: str | None = None,
                               end: str | None = None) -> DataFrame:
-    """The original missing-from-feed file, joined back on (date, fund, class) only."""
+    """Missing-from-feed rows in the fan-out layout: joined back on (date, fund, class) only."""
     return _missing(spark, data_dir, start, end, "left", gated=True, fan_out=True)
 
 
