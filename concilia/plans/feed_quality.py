@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concilia import presets
@@ -28,6 +28,23 @@ def duplicate_identities(feed: DataFrame) -> DataFrame:
             .where(F.col("filas") > 1))
 
 
+def measure_changes(feed: DataFrame) -> DataFrame:
+    """Consecutive publications of one identity whose measures differ, with the names of the changed measures.
+
+    Publications of an identity are ordered by publication time (ties by their
+    measure values, so the order is fixed); repeats that change nothing are not
+    listed.  The window holds one identity's publications only.
+    """
+    order = [F.col("fecha_cargue").asc_nulls_first(), *[F.col(m).asc_nulls_first() for m in presets.FEED_MEASURES]]
+    w = Window.partitionBy(*IDENTITY).orderBy(*order)
+    prev = {m: F.lag(m).over(w) for m in presets.FEED_MEASURES}
+    changed = F.concat_ws(",", *[F.when(~F.col(m).eqNullSafe(prev[m]), F.lit(m)) for m in presets.FEED_MEASURES])
+    with_prev = feed.select(*IDENTITY, "fecha_cargue", F.lag("fecha_cargue").over(w).alias("publicada_antes"),
+                            F.row_number().over(w).alias("__n"), changed.alias("medidas_cambiadas"))
+    return (with_prev.where((F.col("__n") > 1) & (F.col("medidas_cambiadas") != ""))
+            .select(*IDENTITY, "publicada_antes", F.col("fecha_cargue").alias("publicada"), "medidas_cambiadas"))
+
+
 def approx_distinct_funds(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct funds per cut-off date (HyperLogLog++, relative standard deviation ``rsd``)."""
     return feed.groupBy("fecha_corte").agg(
@@ -72,6 +89,11 @@ def approx_distinct_funds_per_day(spark: SparkSession, data_dir: str) -> DataFra
     return approx_distinct_funds(feed_side(spark, data_dir))
 
 
+def feed_measure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-publications of a feed record that changed its figures, and which ones changed."""
+    return measure_changes(feed_side(spark, data_dir))
+
+
 def publication_lag_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly percentiles of the feed's publication delay."""
     return publication_lag_percentiles(feed_side(spark, data_dir))
@@ -124,3 +146,18 @@ SELECT CAST(year(fecha_corte) AS INTEGER) AS anho, CAST(month(fecha_corte) AS IN
     CAST(CAST(fecha_cargue AS DATE) - fecha_corte AS INTEGER) AS lag
 FROM ({TYPED_FEED_SQL})
 """
+
+_ORDER_SQL = ", ".join(["fecha_cargue NULLS FIRST", *[f"{m} NULLS FIRST" for m in presets.FEED_MEASURES]])
+_IDENTITY_SQL = ", ".join(IDENTITY)
+_CHANGED_SQL = ", ".join(
+    f"CASE WHEN {m} IS DISTINCT FROM lag({m}) OVER w THEN '{m}' END" for m in presets.FEED_MEASURES)
+
+FEED_MEASURE_CHANGES_SQL = f"""
+SELECT {_IDENTITY_SQL}, publicada_antes, publicada, medidas_cambiadas FROM (
+    SELECT {_IDENTITY_SQL}, lag(fecha_cargue) OVER w AS publicada_antes, fecha_cargue AS publicada,
+        row_number() OVER w AS n, concat_ws(',', {_CHANGED_SQL}) AS medidas_cambiadas
+    FROM ({TYPED_FEED_SQL})
+    WINDOW w AS (PARTITION BY fecha_corte, codigo_negocio, tipo_entidad, codigo_entidad, tipo_participacion
+                 ORDER BY {_ORDER_SQL}))
+WHERE n > 1 AND medidas_cambiadas <> ''
+"""

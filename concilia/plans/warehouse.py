@@ -262,6 +262,27 @@ def closed_fund_reports(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("filas")))
 
 
+def entity_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities held under more than one ``ent_id`` (a renamed entity), with when each id reported.
+
+    The report groups by entity name, so on the rename day an entity's rows move
+    to a new group; this lists each id of such an entity with its name and the
+    first and last day, and number, of its daily-report facts (null dates and 0
+    when an id has none).
+    """
+    fact, cells, days, entities = _star(spark, data_dir)
+    keys = ["tipo_entidad", "codigo_entidad"]
+    shared = entities.groupBy(*keys).agg(F.count_distinct("ent_id").alias("__ids")).where(F.col("__ids") > 1)
+    renamed = entities.join(shared, keys, "left_semi")
+    facts = (fact.join(select_report(cells).select("inm_id"), "inm_id", "left_semi")
+             .join(days.select("tie_id", "fecha"), "tie_id")
+             .join(renamed.select("ent_id"), "ent_id", "left_semi")
+             .groupBy("ent_id").agg(F.min("fecha").alias("primera"), F.max("fecha").alias("ultima"),
+                                    F.count(F.lit(1)).alias("hechos")))
+    return (renamed.join(facts, "ent_id", "left").fillna(0, ["hechos"])
+            .select("tipo_entidad", "codigo_entidad", "ent_id", "nombre_entidad", "primera", "ultima", "hechos"))
+
+
 def normalize_warehouse(spark: SparkSession, data_dir: str, start: str | None = None,
                         end: str | None = None) -> DataFrame:
     """The warehouse side with date parts, serial and record key added."""
@@ -412,3 +433,18 @@ FROM ({WIDE_REPORT_SQL}) w
 WHERE estado_real = 'Cerrado'
 GROUP BY codigo_neg, fecha_hasta_trans
 """
+
+ENTITY_RENAMES_SQL = f"""
+WITH renamed AS (
+    SELECT * FROM entidades e
+    WHERE (SELECT COUNT(DISTINCT ent_id) FROM entidades x
+           WHERE x.tipo_entidad = e.tipo_entidad AND x.codigo_entidad = e.codigo_entidad) > 1),
+facts AS (
+    SELECT f.ent_id, min(t.fecha) AS primera, max(t.fecha) AS ultima, COUNT(*) AS hechos
+    FROM insumo_entidad f JOIN insumos i ON i.inm_id = f.inm_id JOIN tiempo t ON t.tie_id = f.tie_id
+    WHERE i.nivel1 = {presets.REPORT_FORMAT} AND i.tipo_informe = {presets.REPORT_TYPE}
+    GROUP BY f.ent_id)
+SELECT r.tipo_entidad, r.codigo_entidad, r.ent_id, r.nombre_entidad, f.primera, f.ultima,
+    coalesce(f.hechos, 0) AS hechos
+FROM renamed r LEFT JOIN facts f ON f.ent_id = r.ent_id
+"""

@@ -70,6 +70,8 @@ CASES = {
     "series_completeness": (gaps.series_completeness_job, gaps.SERIES_COMPLETENESS_SQL),
     "presence_matrix": (gaps.presence_matrix_job, gaps.PRESENCE_MATRIX_SQL),
     "global_missing_dates": (gaps.global_missing_dates, gaps.GLOBAL_MISSING_DATES_SQL),
+    "entity_renames": (warehouse.entity_renames, warehouse.ENTITY_RENAMES_SQL),
+    "feed_measure_changes": (feed_quality.feed_measure_changes, feed_quality.FEED_MEASURE_CHANGES_SQL),
     "audit_backfill": (lambda s, d: backfill.audit_backfill(s, d, tempfile.mkdtemp(prefix="run-", dir="/tmp")),
                        backfill.AUDIT_BACKFILL_SQL),
 }
