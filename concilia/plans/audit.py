@@ -27,10 +27,10 @@ from concilia.plans.gaps import gap_report, observed_gaps
 from concilia.plans.reconcile import (F_SIDE, OUT, W_SIDE, _label_counts, feed_side, missing_rows, surplus_report,
                                       tallies, unmatched_identities, warehouse_side)
 from concilia.plans.schedule import calendar
-from concilia.plans.warehouse import NORMALIZED_COLUMNS, build_wide_report, normalize_report, year_tie_bounds
+from concilia.plans.warehouse import NORMALIZED_COLUMNS, normalize_report, wide_report_pieces
 from concilia.session import materialize, output_root, window_folder
 from concilia.sources.delimited import read_delimited, run_folder_path, write_delimited
-from concilia.sources.feed import TYPED_FEED_COLUMNS
+from concilia.sources.feed import TYPED_FEED_COLUMNS, feed_in_window, typed_feed
 from concilia.sources.tables import read_table
 
 SUMMARY_SCHEMA = T.StructType([
@@ -76,9 +76,9 @@ def read_sides(spark: SparkSession, data_dir: str, start: str, end: str, by_year
     if not by_year:
         return warehouse_side(spark, data_dir, start, end), feed_side(spark, data_dir, start, end)
     pieces = year_periods(start, end)
-    bounds = year_tie_bounds(read_table(spark, data_dir, "tiempo"), pieces)
-    w = [normalize_report(build_wide_report(spark, data_dir, lo, hi, bounds[(lo, hi)])) for lo, hi in pieces]
-    f = [feed_side(spark, data_dir, lo, hi) for lo, hi in pieces]
+    w = [normalize_report(piece) for piece in wide_report_pieces(spark, data_dir, pieces)]
+    typed = typed_feed(read_table(spark, data_dir, "feed_f523"))
+    f = [feed_in_window(typed, lo, hi) for lo, hi in pieces]
     union = (lambda frames: frames[0] if len(frames) == 1 else frames[0].unionByName(union(frames[1:])))
     return union(w), union(f)
 

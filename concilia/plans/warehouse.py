@@ -147,6 +147,19 @@ def build_wide_report(spark: SparkSession, data_dir: str, start: str | None = No
     return wide_report(build_pivot(spark, data_dir, start, end, tie_bounds), registry)
 
 
+def wide_report_pieces(spark: SparkSession, data_dir: str, periods: list[tuple[str, str]]) -> list[DataFrame]:
+    """The wide report of each period, each its own scan with its own pushed ``tie_id`` range.
+
+    The source tables are opened once and every piece is derived from them.
+    """
+    fact, cells, days, entities = _star(spark, data_dir)
+    registry = read_table(spark, data_dir, "patrimonios_autonomos")
+    bounds = year_tie_bounds(days, periods)
+    return [wide_report(pivot_report_cells(report_facts(fact, cells, days, entities, lo, hi,
+                                                        tie_bounds=bounds[(lo, hi)])), registry)
+            for lo, hi in periods]
+
+
 def wide_report_by_year(spark: SparkSession, data_dir: str, start: str = presets.HISTORY_START,
                         end: str = "2025-12-31") -> DataFrame:
     """The wide report over a long history, read one calendar-year piece at a time and stacked.
@@ -154,9 +167,7 @@ def wide_report_by_year(spark: SparkSession, data_dir: str, start: str = presets
     Each piece is its own scan with its own pushed ``tie_id`` range; cutting by
     year neither adds, drops nor repeats a row.
     """
-    periods = year_periods(start, end)
-    bounds = year_tie_bounds(read_table(spark, data_dir, "tiempo"), periods)
-    pieces = [build_wide_report(spark, data_dir, lo, hi, bounds[(lo, hi)]) for lo, hi in periods]
+    pieces = wide_report_pieces(spark, data_dir, year_periods(start, end))
     if not pieces:
         return build_wide_report(spark, data_dir, start, end)
     out = pieces[0]
