@@ -37,9 +37,9 @@ def _parsed() -> dict[str, Column]:
     return out
 
 
-def rejection_reason() -> Column:
+def rejection_reason(parsed: dict[str, Column] | None = None) -> Column:
     """Name of the first raw field that fails validation, or null when the record is valid."""
-    parsed = _parsed()
+    parsed = parsed or _parsed()
     required = {"fecha_corte", "codigo_negocio"}
     checks = []
     for f in presets.FEED_FIELDS:
@@ -56,7 +56,7 @@ def typed_feed(raw: DataFrame) -> DataFrame:
     Names are kept exactly as received (case, blanks, Unicode form).
     """
     parsed = _parsed()
-    valid = raw.where(rejection_reason().isNull())
+    valid = raw.where(rejection_reason(parsed).isNull())
     # Each typed value is guarded by its raw value being present (same result: a
     # null text parses to null).  The guard keeps the projected expressions from
     # matching sub-expressions of the validation filter; otherwise the optimizer's

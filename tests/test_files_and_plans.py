@@ -78,3 +78,20 @@ def test_dimension_joins_do_not_shuffle_the_fact_table(spark, small_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_only_bounded_tables_are_broadcast_by_hint(spark, small_dir):
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"]
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        report = _plan(warehouse.build_wide_report(spark, small_dir))
+        shifted = _plan(schedule.add_business_days_job(spark, small_dir))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    # Dimensions that grow with the data are joined by Spark's size check only: without it they shuffle.
+    assert "BroadcastHashJoin" not in report and "SortMergeJoin" in report
+    # The business calendar (one row per day of its range) is broadcast whatever the threshold.
+    assert "BroadcastHashJoin" in shifted
