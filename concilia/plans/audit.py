@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from concilia import presets
 from concilia.operators.calendar import run_window, year_periods
 from concilia.plans.gaps import gap_report, observed_gaps
-from concilia.plans.reconcile import (F_SIDE, OUT, W_SIDE, _label_counts, feed_side, missing_rows, surplus_report,
+from concilia.plans.reconcile import (F_SIDE, W_SIDE, label_counts, feed_side, missing_rows, surplus_report,
                                       tallies, unmatched_identities, warehouse_side)
 from concilia.plans.schedule import calendar
 from concilia.plans.warehouse import NORMALIZED_COLUMNS, normalize_report, wide_report_pieces
@@ -101,7 +101,7 @@ def audit_window(spark: SparkSession, w: DataFrame, f: DataFrame, folder: str, w
         F.coalesce(F.sum(F.when(F.col("n_left") > F.col("n_right"), F.col("left_unmatched"))), F.lit(0))
         .alias("missing_feed"),
     ).first()
-    counts = _label_counts(keys)
+    counts = label_counts(keys)
     paths = {k: os.path.join(folder, v) for k, v in OUTPUT_FILES.items()}
     manifest = []
 

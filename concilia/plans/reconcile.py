@@ -65,10 +65,11 @@ def reconcile_counts(left: DataFrame, right: DataFrame, left_cols=W_SIDE, right_
     'mas registros' texts.
     """
     counts = count_both_sides(left, right, left_cols, right_cols, OUT)
-    return _label_counts(counts)
+    return label_counts(counts)
 
 
-def _label_counts(counts: DataFrame) -> DataFrame:
+def label_counts(counts: DataFrame) -> DataFrame:
+    """Reconciliation columns from per-key counts ``n_left`` and ``n_right``: key, counts, difference, labels."""
     named = counts.select(record_key(OUT.date, OUT.fund).alias("key"), F.col(OUT.date), F.col(OUT.fund),
                           F.col("n_left").alias("cantidad_teradata"),
                           F.col("n_right").alias("cantidad_datos_abiertos"))

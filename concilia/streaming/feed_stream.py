@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from concilia import __version__
 from concilia.functions.dates import record_key
-from concilia.plans.reconcile import _label_counts, warehouse_side
+from concilia.plans.reconcile import label_counts, warehouse_side
 from concilia.plans.schedule import calendar, late_rows
 from concilia.session import output_root
 from concilia.sources.feed import quarantined_feed, typed_feed
@@ -178,7 +178,7 @@ def start_reconcile(spark: SparkSession, source: str, folder: str, w_counts_path
     def write(batch: DataFrame, batch_id: int) -> None:
         w = spark.read.parquet(w_counts_path)
         joined = batch.join(w, ["fecha_corte", "codigo_negocio"], "left").fillna(0, ["n_left"])
-        upsert(_label_counts(joined), batch_id)
+        upsert(label_counts(joined), batch_id)
 
     q = (counts.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", os.path.join(folder, "_checkpoints", "verdicts"))
@@ -192,7 +192,7 @@ def current_verdicts(spark: SparkSession, table: str, w_counts: DataFrame) -> Da
     keys = ["fecha_corte", "codigo_negocio"]
     latest = latest_per_key(log, keys, [c for c in VERDICT_COLUMNS if c not in keys])
     untouched = w_counts.join(latest.select(*keys), keys, "left_anti").withColumn("n_right", F.lit(0).cast("long"))
-    return latest.select(*VERDICT_COLUMNS).unionByName(_label_counts(untouched).select(*VERDICT_COLUMNS))
+    return latest.select(*VERDICT_COLUMNS).unionByName(label_counts(untouched).select(*VERDICT_COLUMNS))
 
 
 def feed_stream_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None,

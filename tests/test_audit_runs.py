@@ -69,3 +69,39 @@ def test_whole_range_summary(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = {r.observacion: r.cantidad for r in audit.run_summary(spark, small_dir, output_dir=out).collect()}
     assert got == _window_figures(small_dir, "1900-01-01", "2100-12-31")
+
+
+def test_written_files_read_back_unchanged(spark, small_dir):
+    from concilia.sources.delimited import read_delimited
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    manifest = {r.nombre: r for r in audit.publish_run_outputs(spark, small_dir, "2024-01-26", out).collect()}
+    w, f = audit.read_sides(spark, small_dir, "2016-01-01", "2024-01-24", by_year=False)
+    expected = {
+        "missing_from_warehouse": reconcile.missing_rows(f, reconcile.F_SIDE, reconcile.unmatched_identities(
+            *reconcile.tallies(w, f), "right", gated=True)).select(*reconcile.TYPED_FEED_COLUMNS),
+        "missing_from_feed": reconcile.missing_rows(w, reconcile.W_SIDE, reconcile.unmatched_identities(
+            *reconcile.tallies(w, f), "left", gated=True)).select(*reconcile.NORMALIZED_COLUMNS),
+    }
+    for name, rows in expected.items():
+        if not manifest[name].escrito:
+            continue
+        back = read_delimited(spark, manifest[name].ruta, rows.schema)
+        assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_sorted_export_keeps_its_order_across_part_files(spark, small_dir):
+    import glob
+
+    from concilia.plans import warehouse
+    from concilia.sources.delimited import read_delimited
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ordered = warehouse.report_export_sorted(spark, small_dir, output_dir=out)
+    parts = sorted(glob.glob(os.path.join(out, "exports", "wide_report_sorted", "part-*.csv")))
+    keys = []
+    for part in parts:
+        for r in read_delimited(spark, part, ordered.schema).collect():
+            keys.append((r.fecha_corte, r.tipo_entidad, r.nombre_tipo_entidad or "", r.codigo_entidad,
+                         -1 if r.tipo_patrimonio is None else r.tipo_patrimonio))
+    assert len(keys) == ordered.count() and keys == sorted(keys)
