@@ -110,10 +110,12 @@ def late_rows(feed: DataFrame, cal: DataFrame, lag: int = 2) -> DataFrame:
     j = (audited.withColumn("__pub_date", F.to_date("fecha_cargue"))
          .join(F.broadcast(ordinals), F.col("__pub_date") == F.col("__pub"), "left")
          .join(F.broadcast(audit_ord), F.col("fecha_auditoria") == F.col("__aud"), "left"))
+    delay = F.when(F.col("__pub_date").isNotNull() & F.col("__pub_ord").isNull(),
+                   F.raise_error(F.lit("publication date outside the business calendar"))
+                   ).otherwise(F.col("__pub_ord") - F.col("__aud_ord"))
     return (j.where(F.col("__pub_date") >= F.col("fecha_auditoria"))
             .select("fecha_corte", "codigo_negocio", "tipo_entidad", "codigo_entidad", "tipo_participacion",
-                    "fecha_cargue", "fecha_auditoria",
-                    (F.col("__pub_ord") - F.col("__aud_ord")).cast("int").alias("retraso_habil")))
+                    "fecha_cargue", "fecha_auditoria", delay.cast("int").alias("retraso_habil")))
 
 
 def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

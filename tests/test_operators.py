@@ -79,3 +79,14 @@ def test_cutoff_dates_need_a_whole_date(spark):
     assert ts[0] == dt.datetime(2024, 1, 2) and ts[3] is None
     ints = spark.createDataFrame([("5",), ("5.0",), ("5.5",), ("x",), (None,)], "s string")
     assert [r.i for r in ints.select(parse_integer_text("s").alias("i")).collect()] == [5, 5, None, None, None]
+
+
+def test_join_within_span(spark):
+    from concilia.operators.joins import join_within_span
+
+    spans = spark.createDataFrame([("A", dt.date(2024, 1, 2), dt.date(2024, 1, 4))],
+                                  "fund string, fecha_minima date, fecha_maxima date")
+    cells = spark.createDataFrame([("A", dt.date(2024, 1, d)) for d in (1, 2, 4, 5)] + [("B", dt.date(2024, 1, 3))],
+                                  "fund string, fecha date")
+    got = sorted(r.fecha.day for r in join_within_span(spans, cells, "fund", "fecha").collect())
+    assert got == [2, 4]
