@@ -50,20 +50,38 @@ def rejection_reason(parsed: dict[str, Column] | None = None) -> Column:
     return F.coalesce(*checks)
 
 
+def _expressions(raw: DataFrame) -> dict:
+    """The feed's parse, validation and output expressions, built once per Spark application.
+
+    Column expressions are immutable and unresolved, so every plan can share them;
+    building them takes hundreds of calls into the JVM.
+    """
+    key = raw.sparkSession.sparkContext.applicationId
+    if key not in _CACHE:
+        parsed = _parsed()
+        reason = rejection_reason(parsed)
+        typed = [(F.col(f) if f in presets.FEED_TEXT_FIELDS else F.when(F.col(f).isNotNull(), parsed[f])).alias(f)
+                 for f in presets.FEED_FIELDS]
+        _CACHE.clear()
+        _CACHE[key] = {"parsed": parsed, "reason": reason, "typed": typed}
+    return _CACHE[key]
+
+
+_CACHE: dict[str, dict] = {}
+
+
 def typed_feed(raw: DataFrame) -> DataFrame:
     """Accepted feed records with typed fields plus mes, anho, fecha_num and key.
 
     Names are kept exactly as received (case, blanks, Unicode form).
     """
-    parsed = _parsed()
-    valid = raw.where(rejection_reason(parsed).isNull())
+    exprs = _expressions(raw)
+    valid = raw.where(exprs["reason"].isNull())
     # Each typed value is guarded by its raw value being present (same result: a
     # null text parses to null).  The guard keeps the projected expressions from
     # matching sub-expressions of the validation filter; otherwise the optimizer's
     # constraint propagation doubles its constraint set once per typed field.
-    typed = valid.select([
-        (F.col(f) if f in presets.FEED_TEXT_FIELDS else F.when(F.col(f).isNotNull(), parsed[f])).alias(f)
-        for f in presets.FEED_FIELDS])
+    typed = valid.select(exprs["typed"])
     return date_parts(typed, "fecha_corte").select(
         "*",
         date_serial("fecha_corte").alias("fecha_num"),
@@ -73,7 +91,8 @@ def typed_feed(raw: DataFrame) -> DataFrame:
 
 def quarantined_feed(raw: DataFrame) -> DataFrame:
     """Rejected raw records, fields as received, with ``motivo`` = the first failing field."""
-    return raw.select(*presets.FEED_FIELDS, rejection_reason().alias("motivo")).where(F.col("motivo").isNotNull())
+    reason = _expressions(raw)["reason"]
+    return raw.select(*presets.FEED_FIELDS, reason.alias("motivo")).where(F.col("motivo").isNotNull())
 
 
 def feed_in_window(feed: DataFrame, start: str | None = None, end: str | None = None,
