@@ -17,7 +17,7 @@ from concilia.sources.tables import read_table
 
 D = dt.date(2024, 1, 2)
 
-# Participation classes per fund on each side, one row per class (one date, one entity).
+# Participation classes per fund on each side, one row per class (one date, one entity); made up for the test.
 WAREHOUSE_CLASSES = {10: [101, 501], 11: [101], 13: [101], 14: [101], 15: [101], 16: [101], 17: [101, 501]}
 FEED_CLASSES = {10: [101, 501], 12: [101], 13: [101, 401], 14: [401], 15: [101, 101], 16: [101, 401, 401],
                 17: [801]}
@@ -91,6 +91,7 @@ def test_a_side_reconciled_with_itself_is_clean(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def gap_rows(spark):
+    # Made-up report days of three funds; no fund reports on day 4.
     def day(n):
         return dt.date(2024, 3, n)
 

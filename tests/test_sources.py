@@ -60,6 +60,7 @@ def test_an_empty_feed_has_the_columns(spark):
 
 
 def test_a_failed_page_fails_the_read(spark):
+    # A deliberately broken second page, made up for the test.
     folder = _save({0: RECORDS[0:2], 2: "{not json"})
     with pytest.raises(Exception):
         _read(spark, folder).collect()
