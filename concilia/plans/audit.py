@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from concilia import presets
 from concilia.operators.calendar import run_window, year_periods
+from concilia.operators.reshape import union_all
 from concilia.plans.gaps import gap_report, observed_gaps
 from concilia.plans.reconcile import (F_SIDE, W_SIDE, label_counts, feed_side, missing_rows, surplus_report,
                                       tallies, unmatched_identities, warehouse_side)
@@ -67,20 +68,22 @@ def plan_run(spark: SparkSession, data_dir: str, run_date: str) -> tuple[str, st
     """(mode, start, end) of the audit for ``run_date``; one row is computed and collected."""
     one = spark.createDataFrame([(_dt.date.fromisoformat(run_date),)], "fecha_ejecucion date")
     row = run_window(one, "fecha_ejecucion", calendar(spark, data_dir)).first()
-    fmt = (lambda d: d.isoformat() if d is not None else None)
-    return row["modo"], fmt(row["inicio"]), fmt(row["fin"])
+
+    def iso(d: _dt.date | None) -> str | None:
+        return d.isoformat() if d is not None else None
+
+    return row["modo"], iso(row["inicio"]), iso(row["fin"])
 
 
 def read_sides(spark: SparkSession, data_dir: str, start: str, end: str, by_year: bool) -> tuple[DataFrame, DataFrame]:
     """Both sides over ``[start, end]``; with ``by_year`` each side is read one calendar year at a time."""
-    if not by_year:
+    pieces = year_periods(start, end) if by_year else []
+    if not pieces:
         return warehouse_side(spark, data_dir, start, end), feed_side(spark, data_dir, start, end)
-    pieces = year_periods(start, end)
     w = [normalize_report(piece) for piece in wide_report_pieces(spark, data_dir, pieces)]
     typed = typed_feed(read_table(spark, data_dir, "feed_f523"))
     f = [feed_in_window(typed, lo, hi) for lo, hi in pieces]
-    union = (lambda frames: frames[0] if len(frames) == 1 else frames[0].unionByName(union(frames[1:])))
-    return union(w), union(f)
+    return union_all(w), union_all(f)
 
 
 def audit_window(spark: SparkSession, w: DataFrame, f: DataFrame, folder: str, with_gaps: bool) -> DataFrame:
