@@ -105,3 +105,13 @@ def test_sorted_export_keeps_its_order_across_part_files(spark, small_dir):
             keys.append((r.fecha_corte, r.tipo_entidad, r.nombre_tipo_entidad or "", r.codigo_entidad,
                          -1 if r.tipo_patrimonio is None else r.tipo_patrimonio))
     assert len(keys) == ordered.count() and keys == sorted(keys)
+
+
+def test_command_line_audit(spark, small_dir, capsys):
+    from concilia.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert main(["audit", "--data-dir", small_dir, "--run-date", "2024-01-17", "--output-dir", out]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("summary|3|True|") for line in printed)
+    assert main(["audit", "--data-dir", small_dir, "--run-date", "2024-01-13", "--output-dir", out]) == 0
