@@ -22,14 +22,54 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def business_calendar(spark: SparkSession, holidays: DataFrame, first_day: str = presets.CALENDAR_START,
-                      last_day: str = presets.CALENDAR_END, holiday_date: str = "fecha") -> DataFrame:
+def easter_sunday(year: Column) -> Column:
+    """Easter Sunday of a year column (Gregorian calendar, Meeus/Jones/Butcher), as plain integer arithmetic."""
+    def div(x, y):
+        return F.floor(x / y)
+
+    a = year % 19
+    b, c = div(year, 100), year % 100
+    d, e = div(b, 4), b % 4
+    f = div(b + 8, 25)
+    g = div(b - f + 1, 3)
+    h = (19 * a + b - d - g + 15) % 30
+    i, k = div(c, 4), c % 4
+    ell = (32 + 2 * e + 2 * i - h - k) % 7
+    m = div(a + 11 * h + 22 * ell, 451)
+    n = h + ell - 7 * m + 114
+    return F.make_date(year.cast("int"), div(n, 31).cast("int"), (n % 31 + 1).cast("int"))
+
+
+def statutory_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+    """Statutory holidays (fecha, nombre) of the years ``first_year`` to ``last_year``.
+
+    Fixed dates, dates moved to the Monday on or after them, and feasts at fixed
+    offsets from Easter.  Two rules can fall on one date; both rows are kept.
+    """
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("y"))
+    fixed = [F.struct(F.make_date("y", F.lit(mo), F.lit(dd)).alias("fecha"), F.lit(n).alias("nombre"))
+             for mo, dd, n in presets.FIXED_HOLIDAYS]
+    monday = [F.struct(F.next_day(F.date_sub(F.make_date("y", F.lit(mo), F.lit(dd)), 1), "Mon").alias("fecha"),
+                       F.lit(n).alias("nombre")) for mo, dd, n in presets.MONDAY_HOLIDAYS]
+    easter = easter_sunday(F.col("y"))
+    moved = [F.struct(F.date_add(easter, off).alias("fecha"), F.lit(n).alias("nombre"))
+             for off, n in presets.EASTER_HOLIDAYS]
+    return years.select(F.inline(F.array(*fixed, *monday, *moved)))
+
+
+def business_calendar(spark: SparkSession, holidays: DataFrame | None = None,
+                      first_day: str = presets.CALENDAR_START, last_day: str = presets.CALENDAR_END,
+                      holiday_date: str = "fecha") -> DataFrame:
     """One row per calendar day from ``first_day`` to ``last_day``: fecha, es_habil, ordinal.
 
-    A holiday listed twice (two rules on one date) counts once.  The running sum
-    has no partition key, which is fine here: the calendar holds a few thousand
-    rows however large the audited tables are.
+    ``holidays`` is any table with a date column; without one the statutory
+    holidays of the calendar's years are used.  A holiday listed twice (two
+    rules on one date) counts once.  The running sum has no partition key, which
+    is fine here: the calendar holds a few thousand rows however large the
+    audited tables are.
     """
+    if holidays is None:
+        holidays = statutory_holidays(spark, int(first_day[:4]), int(last_day[:4]))
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("fecha"))
     hol = holidays.select(F.col(holiday_date).cast("date").alias("fecha")).distinct().withColumn("__hol", F.lit(True))

@@ -107,6 +107,35 @@ CLASS_RANGES = [
 ]
 CLASS_DEFAULT = "NA"
 
+# Statutory holidays (Law 51 of 1983 and the Easter-based feasts), as (month, day, name) or (Easter offset, name).
+# Fixed on their date:
+FIXED_HOLIDAYS = [
+    (1, 1, "Año Nuevo"),
+    (5, 1, "Día del Trabajo"),
+    (7, 20, "Día de la Independencia"),
+    (8, 7, "Batalla de Boyacá"),
+    (12, 8, "Inmaculada Concepción"),
+    (12, 25, "Navidad"),
+]
+# Moved to the Monday on or after their date:
+MONDAY_HOLIDAYS = [
+    (1, 6, "Reyes Magos"),
+    (3, 19, "San José"),
+    (6, 29, "San Pedro y San Pablo"),
+    (8, 15, "Asunción de la Virgen"),
+    (10, 12, "Día de la Raza"),
+    (11, 1, "Todos los Santos"),
+    (11, 11, "Independencia de Cartagena"),
+]
+# Days after Easter Sunday (the last three already moved to their Monday):
+EASTER_HOLIDAYS = [
+    (-3, "Jueves Santo"),
+    (-2, "Viernes Santo"),
+    (43, "Ascensión del Señor"),
+    (64, "Corpus Christi"),
+    (71, "Sagrado Corazón"),
+]
+
 # Spanish month names, January first; used in output folder names.
 MONTH_NAMES = [
     "Enero",

@@ -227,3 +227,22 @@ def test_pivot_undoes_unpivot(spark):
 def test_labels_match_the_preset(spark):
     assert presets.STATUS_LABELS[2] == "Liquidación"
     assert presets.MONTH_NAMES[0] == "Enero" and len(presets.MONTH_NAMES) == 12
+
+
+def test_statutory_rules_reproduce_the_holiday_table(spark, small_dir):
+    from concilia.operators.calendar import statutory_holidays
+
+    table = {(r.fecha, r.nombre) for r in read_table(spark, small_dir, "festivos").collect()}
+    rules = {(r.fecha, r.nombre) for r in statutory_holidays(spark, 2015, 2026).collect()}
+    assert rules == table
+    in_2025 = {d for d, _ in rules if d.year == 2025}
+    assert len(in_2025) == 17
+
+
+def test_easter_dates(spark):
+    from concilia.operators.calendar import easter_sunday
+
+    df = spark.createDataFrame([(y,) for y in (1961, 2000, 2008, 2019, 2024, 2025, 2038)], "y int")
+    got = [r.e for r in df.select(easter_sunday(F.col("y")).alias("e")).collect()]
+    assert got == [dt.date(1961, 4, 2), dt.date(2000, 4, 23), dt.date(2008, 3, 23), dt.date(2019, 4, 21),
+                   dt.date(2024, 3, 31), dt.date(2025, 4, 20), dt.date(2038, 4, 25)]
