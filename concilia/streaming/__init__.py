@@ -1,0 +1 @@
+"""Structured Streaming jobs over the feed as it is published."""
