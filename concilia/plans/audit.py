@@ -86,13 +86,20 @@ def read_sides(spark: SparkSession, data_dir: str, start: str, end: str, by_year
     return union_all(w), union_all(f)
 
 
-def audit_window(spark: SparkSession, w: DataFrame, f: DataFrame, folder: str, with_gaps: bool) -> DataFrame:
+def audit_window(spark: SparkSession, w: DataFrame, f: DataFrame, folder: str, with_gaps: bool,
+                 run_info: dict | None = None) -> DataFrame:
     """Reconciles two sides, writes the run's files under ``folder`` and returns the manifest.
 
-    Manifest rows (nombre, filas, escrito, ruta): the surplus file is written when
-    some key differs (even header-only), each missing-row file only when it has
-    rows, the summary always, and the gap file only when ``with_gaps``.
+    The run's information (``run_info``: mode and window) is written first as the
+    folder's own file, replacing the folder, so a rerun leaves no output of an
+    earlier run of the same day behind.  Manifest rows (nombre, filas, escrito,
+    ruta): the surplus file is written when some key differs (even header-only),
+    each missing-row file only when it has rows, the summary always, and the gap
+    file only when ``with_gaps``.
     """
+    info = {"modo": None, "inicio": None, "fin": None, **(run_info or {})}
+    write_delimited(spark.createDataFrame([(info["modo"], info["inicio"], info["fin"])],
+                                          "modo string, inicio string, fin string"), folder)
     w, f = materialize(w), materialize(f)
     ids, keys = tallies(w, f)
     ids, keys = materialize(ids), materialize(keys)
@@ -139,7 +146,8 @@ def run_audit(spark: SparkSession, data_dir: str, run_date: str, output_dir: str
         return None
     w, f = read_sides(spark, data_dir, start, end, by_year=(mode == "full"))
     folder = run_folder_path(output_root(spark, output_dir), run_date)
-    return audit_window(spark, w, f, folder, with_gaps=(mode == "full"))
+    return audit_window(spark, w, f, folder, with_gaps=(mode == "full"),
+                        run_info={"modo": mode, "inicio": start, "fin": end})
 
 
 def _summary_of(spark: SparkSession, manifest: DataFrame | None, output_dir: str | None,
@@ -197,5 +205,5 @@ def run_summary(spark: SparkSession, data_dir: str, start: str | None = None, en
     """The three-row summary of an audit over ``[start, end]`` (default: all dates); files are written too."""
     w, f = warehouse_side(spark, data_dir, start, end), feed_side(spark, data_dir, start, end)
     folder = window_folder(spark, start, end, output_dir)
-    audit_window(spark, w, f, folder, with_gaps=False)
+    audit_window(spark, w, f, folder, with_gaps=False, run_info={"modo": "ventana", "inicio": start, "fin": end})
     return read_delimited(spark, os.path.join(folder, OUTPUT_FILES["summary"]), SUMMARY_SCHEMA)

@@ -115,3 +115,17 @@ def test_command_line_audit(spark, small_dir, capsys):
     printed = capsys.readouterr().out.splitlines()
     assert any(line.startswith("summary|3|True|") for line in printed)
     assert main(["audit", "--data-dir", small_dir, "--run-date", "2024-01-13", "--output-dir", out]) == 0
+
+
+def test_a_rerun_replaces_the_days_outputs(spark, small_dir):
+    from concilia.sources.delimited import run_folder_path
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    audit.daily_reconciliation(spark, small_dir, "2024-01-17", out).collect()
+    day = run_folder_path(out, "2024-01-17")
+    # An output left by an earlier run of the same day, made up for the test.
+    os.makedirs(os.path.join(day, "no_records_feed"))
+    rows = audit.daily_reconciliation(spark, small_dir, "2024-01-17", out).collect()
+    listed = {r.ruta for r in rows if r.ruta}
+    present = {os.path.join(day, d) for d in os.listdir(day) if os.path.isdir(os.path.join(day, d))}
+    assert present == listed | {os.path.join(day, "summary")}
