@@ -319,9 +319,15 @@ def missing_from_feed_fan_out(spark: SparkSession, data_dir: str, start: str | N
     return _missing(spark, data_dir, start, end, "left", gated=True, fan_out=True)
 
 
-def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Types the feed, writes the typed table and the quarantine table, returns the typed table."""
-    raw = read_table(spark, data_dir, "feed_f523")
+def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                raw: DataFrame | None = None) -> DataFrame:
+    """Types the feed, writes the typed table and the quarantine table, returns the typed table.
+
+    ``raw`` gives the raw records directly, for example from the ``paged_feed``
+    source (whose failed pages fail the read); by default they are read from
+    ``data_dir``.
+    """
+    raw = raw if raw is not None else read_table(spark, data_dir, "feed_f523")
     root = os.path.join(output_root(spark, output_dir), "tables")
     typed_feed(raw).write.mode("overwrite").parquet(os.path.join(root, "feed_typed"))
     quarantined_feed(raw).write.mode("overwrite").parquet(os.path.join(root, "feed_quarantine"))

@@ -73,3 +73,12 @@ def test_year_pieces_and_filters():
                      "fecha_corte BETWEEN DATE '2018-01-01' AND DATE '2018-03-05'"]
     assert where_clause("2024-01-01", "2024-01-31") == \
         "fecha_corte >= '2024-01-01T00:00:00' and fecha_corte <= '2024-01-31T23:59:59'"
+
+
+def test_ingest_from_the_paged_source(spark):
+    from concilia.plans.reconcile import feed_ingest
+
+    folder = _save({0: RECORDS[0:2], 2: RECORDS[2:4], 4: RECORDS[4:5]})
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    typed = feed_ingest(spark, "", out, raw=_read(spark, folder))
+    assert sorted(r.codigo_negocio for r in typed.collect()) == [7, 7, 8, 8, 9]
