@@ -1,9 +1,10 @@
 """Comparing the warehouse report (W, the left side) with the feed (F, the right side).
 
 Count key: (cut-off date, fund code).  Row identity: count key plus entity type,
-entity code and participation class, equal when both are null.  The measures
-are never compared: equal counts do not imply equal data, which is why the
-identity-level results exist.
+entity code and participation class, equal when both are null.  The audit
+compares counts and identities, not measures: equal counts do not imply equal
+data, which is why the identity-level results exist, and ``measure_differences``
+goes one step further for identities that match one to one.
 
 Two aggregations carry every result here:
 
@@ -177,6 +178,53 @@ def offsetting_error_keys(keys: DataFrame) -> DataFrame:
                     F.col("right_unmatched").alias("sin_par_feed")))
 
 
+# Warehouse measure columns and the feed fields holding the same figures, column 6 to 18.
+MEASURE_PAIRS = list(zip(presets.WAREHOUSE_MEASURES, presets.FEED_MEASURES))
+
+# Publication time given to feed records without one, so that they order before all others.
+_EARLIEST_PUBLICATION = "0001-01-01 00:00:00"
+
+
+def measure_differences(left: DataFrame, right: DataFrame, left_cols=W_SIDE, right_cols=F_SIDE) -> DataFrame:
+    """Identities matched one to one whose figures differ, with the names of the differing measures.
+
+    An identity is compared when the warehouse holds exactly one report row for
+    it and the feed's latest publication of it (greatest publication time, a
+    missing time counting as earliest) holds exactly one distinct set of
+    measures; exact repeats and earlier re-publications do not make it
+    ambiguous.  Measures are equal when both are null.
+
+    Both sides are reduced to one row per identity by aggregation before they
+    meet (partial aggregation first, so an identity with many records is
+    reduced map-side), and the join is one to one: no row pairs are formed.
+    """
+    ident = OUT.identity
+    measures = presets.FEED_MEASURES
+    w = (left.select(*[F.col(a).alias(b) for a, b in zip(left_cols.identity, ident)],
+                     *[F.col(wm).alias(fm) for wm, fm in MEASURE_PAIRS])
+         .groupBy(*ident).agg(F.count(F.lit(1)).alias("__n"), *[F.min(m).alias(m) for m in measures])
+         .where(F.col("__n") == 1)
+         .select(*ident, F.struct(*measures).alias("__w")))
+    # Per publication: the number of distinct measure sets, and (exact when there is one) its values.
+    per_publication = (
+        right.select(*[F.col(a).alias(b) for a, b in zip(right_cols.identity, ident)], "fecha_cargue", *measures)
+        .groupBy(*ident, "fecha_cargue")
+        .agg(F.count_distinct(F.struct(*measures)).alias("__k"), *[F.min(m).alias(m) for m in measures])
+        .select(*ident, "fecha_cargue", "__k", F.struct(*measures).alias("__m")))
+    latest = (per_publication.groupBy(*ident)
+              .agg(F.max_by(F.struct("fecha_cargue", "__k", "__m"),
+                            F.coalesce(F.col("fecha_cargue"), F.lit(_EARLIEST_PUBLICATION).cast("timestamp")))
+                   .alias("__l"))
+              .where(F.col("__l.__k") == 1)
+              .select(*ident, F.col("__l.fecha_cargue").alias("publicada"), F.col("__l.__m").alias("__f")))
+    on = [F.col(f"w.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ident]
+    differing = F.concat_ws(",", *[F.when(~F.col(f"w.__w.{m}").eqNullSafe(F.col(f"f.__f.{m}")), F.lit(m))
+                                   for m in measures])
+    return (w.alias("w").join(latest.alias("f"), on, "inner")
+            .select(*[F.col(f"w.{c}") for c in ident], F.col("f.publicada"), differing.alias("medidas_distintas"))
+            .where(F.col("medidas_distintas") != ""))
+
+
 # --- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -258,6 +306,12 @@ def offsetting_error_keys_job(spark: SparkSession, data_dir: str, start: str | N
     return offsetting_error_keys(keys)
 
 
+def measure_differences_job(spark: SparkSession, data_dir: str, start: str | None = None,
+                            end: str | None = None) -> DataFrame:
+    """Report rows and feed records that pair up one to one but carry different figures."""
+    return measure_differences(*_sides(spark, data_dir, start, end))
+
+
 def _missing(spark, data_dir, start, end, side: str, gated: bool, fan_out: bool) -> DataFrame:
     w, f = _sides(spark, data_dir, start, end)
     ids, keys = tallies(w, f)
@@ -529,3 +583,27 @@ LEFT JOIN w_un USING (fecha_corte, codigo_negocio)
 LEFT JOIN f_un USING (fecha_corte, codigo_negocio)
 WHERE c.diferencia = 0 AND c.cantidad_teradata > 0 AND (coalesce(w_un.n, 0) > 0 OR coalesce(f_un.n, 0) > 0)
 """
+
+_MEASURES_SQL = ", ".join(presets.FEED_MEASURES)
+_IDENTITY_SQL = "fecha_corte, codigo_negocio, tipo_entidad, codigo_entidad, tipo_participacion"
+_W_MEASURES_SQL = ", ".join(f"min({wm}) AS {fm}" for wm, fm in MEASURE_PAIRS)
+_DIFFERING_SQL = ", ".join(f"CASE WHEN w.{m} IS DISTINCT FROM f.{m} THEN '{m}' END" for m in presets.FEED_MEASURES)
+_SAME_IDENTITY_SQL = " AND ".join(f"w.{c} IS NOT DISTINCT FROM f.{c}" for c in presets.FEED_SIDE.identity)
+
+MEASURE_DIFFERENCES_SQL = f"""
+WITH w AS (
+    SELECT fecha_corte, codigo_neg AS codigo_negocio, tipo_entidad, codigo_entidad,
+        tipo_participa AS tipo_participacion, {_W_MEASURES_SQL}
+    FROM ({NORMALIZED_REPORT_SQL})
+    GROUP BY fecha_corte, codigo_neg, tipo_entidad, codigo_entidad, tipo_participa HAVING COUNT(*) = 1),
+records AS (SELECT DISTINCT {_IDENTITY_SQL}, fecha_cargue, {_MEASURES_SQL} FROM ({TYPED_FEED_SQL})),
+latest AS (
+    SELECT * FROM (SELECT *, max(fecha_cargue) OVER (PARTITION BY {_IDENTITY_SQL}) AS ultima FROM records)
+    WHERE fecha_cargue IS NOT DISTINCT FROM ultima),
+f AS (SELECT * FROM (SELECT *, COUNT(*) OVER (PARTITION BY {_IDENTITY_SQL}) AS k FROM latest) WHERE k = 1)
+SELECT * FROM (
+    SELECT w.fecha_corte, w.codigo_negocio, w.tipo_entidad, w.codigo_entidad, w.tipo_participacion,
+        f.fecha_cargue AS publicada, concat_ws(',', {_DIFFERING_SQL}) AS medidas_distintas
+    FROM w JOIN f ON {_SAME_IDENTITY_SQL})
+WHERE medidas_distintas <> ''
+"""

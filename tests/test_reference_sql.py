@@ -72,6 +72,7 @@ CASES = {
     "global_missing_dates": (gaps.global_missing_dates, gaps.GLOBAL_MISSING_DATES_SQL),
     "entity_renames": (warehouse.entity_renames, warehouse.ENTITY_RENAMES_SQL),
     "feed_measure_changes": (feed_quality.feed_measure_changes, feed_quality.FEED_MEASURE_CHANGES_SQL),
+    "measure_differences": (reconcile.measure_differences_job, reconcile.MEASURE_DIFFERENCES_SQL),
     "audit_backfill": (lambda s, d: backfill.audit_backfill(s, d, tempfile.mkdtemp(prefix="run-", dir="/tmp")),
                        backfill.AUDIT_BACKFILL_SQL),
 }
