@@ -209,14 +209,14 @@ def measure_differences(left: DataFrame, right: DataFrame, left_cols=W_SIDE, rig
     per_publication = (
         right.select(*[F.col(a).alias(b) for a, b in zip(right_cols.identity, ident)], "fecha_cargue", *measures)
         .groupBy(*ident, "fecha_cargue")
-        .agg(F.count_distinct(F.struct(*measures)).alias("__k"), *[F.min(m).alias(m) for m in measures])
-        .select(*ident, "fecha_cargue", "__k", F.struct(*measures).alias("__m")))
+        .agg(F.count_distinct(F.struct(*measures)).alias("__k"), *[F.min(m).alias(m) for m in measures]))
+    # The publication time is unique per identity here, so every column is taken from the same publication;
+    # one max_by per column keeps the aggregation hash-based.
+    order = F.coalesce(F.col("fecha_cargue"), F.lit(_EARLIEST_PUBLICATION).cast("timestamp"))
     latest = (per_publication.groupBy(*ident)
-              .agg(F.max_by(F.struct("fecha_cargue", "__k", "__m"),
-                            F.coalesce(F.col("fecha_cargue"), F.lit(_EARLIEST_PUBLICATION).cast("timestamp")))
-                   .alias("__l"))
-              .where(F.col("__l.__k") == 1)
-              .select(*ident, F.col("__l.fecha_cargue").alias("publicada"), F.col("__l.__m").alias("__f")))
+              .agg(*[F.max_by(c, order).alias(c) for c in ["fecha_cargue", "__k", *measures]])
+              .where(F.col("__k") == 1)
+              .select(*ident, F.col("fecha_cargue").alias("publicada"), F.struct(*measures).alias("__f")))
     on = [F.col(f"w.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ident]
     differing = F.concat_ws(",", *[F.when(~F.col(f"w.__w.{m}").eqNullSafe(F.col(f"f.__f.{m}")), F.lit(m))
                                    for m in measures])
