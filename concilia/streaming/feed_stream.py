@@ -83,9 +83,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def latest_per_key(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest row of each key in a batch-partitioned changelog."""
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
-    return changelog.groupBy(*keys).agg(latest.alias("__v")).select(*keys, *[F.col(f"__v.{v}") for v in values])
+    """The newest row of each key in a batch-partitioned changelog.
+
+    Each micro-batch writes a key at most once, so every column is taken from
+    the same row; one ``max_by`` per column keeps numeric values hash-aggregated.
+    """
+    return changelog.groupBy(*keys).agg(*[F.max_by(v, F.col(BATCH_COLUMN)).alias(v) for v in values])
 
 
 # --- ingest ------------------------------------------------------------------------------------
