@@ -63,6 +63,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a new folder on shared storage and returns it read back.
+
+    Later steps read single columns from it, and a lost executor costs no more than a re-read.
+    """
+    folder = run_scoped_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def window_folder(spark: SparkSession, start: str | None, end: str | None, output_dir: str | None = None) -> str:
     """Folder of the report files of an audit over an explicit date window (not tied to a run date)."""
     label = f"{start or 'inicio'}_{end or 'fin'}"
@@ -75,8 +85,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by the session's Python workers (once per application).
 
-    Only the paged REST reader runs Python on executors.  Clusters usually have
-    the package installed on every node; shipping it as a zip with ``addPyFile``
+    Clusters usually have the package installed on every node; shipping it as a zip with ``addPyFile``
     also covers sessions whose workers start elsewhere.
     """
     app = spark.sparkContext.applicationId
