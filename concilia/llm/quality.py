@@ -21,7 +21,9 @@ from concilia.llm.shingles import blocks, distinct_per_text, text_bytes, word_ha
 
 #: Most rows of each kind (positive, unlabelled) that the fit sees.
 FIT_ROWS = 8_000
-STEPS = 600
+STEPS = 1500
+BATCH_ROWS = 512
+DECAY = 3e-3
 THRESHOLD = 0.7
 
 
@@ -55,24 +57,34 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = STEPS) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic model with the least non-negative unbiased risk (Adam, all rows per step)."""
+    """Weights and intercept of a logistic model with the least non-negative unbiased risk (Adam over seeded batches)."""
     both = np.concatenate([positive, unlabelled]).astype(np.float64)
     mean, spread = both.mean(0), both.std(0) + 1e-3
-    p, u = (positive - mean) / spread, (unlabelled - mean) / spread
+    sides = [(x - mean) / spread for x in (positive, unlabelled)]
+    draw = np.random.default_rng(7)
     w, b = np.zeros(both.shape[1]), float(np.log(prior / (1 - prior)))
     m, v = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
+    mean_w, mean_b = np.zeros_like(w), 0.0
     for t in range(1, steps + 1):
+        p, u = (x[draw.integers(0, len(x), min(len(x), BATCH_ROWS))] for x in sides)
         zp, zu = p @ w + b, u @ w + b
         good = -prior * _sigmoid(-zp) / len(p)  # slope of the positives' loss as good texts
         bad_p, bad_u = -prior * _sigmoid(zp) / len(p), _sigmoid(zu) / len(u)
-        rest = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        if rest < 0:  # the part that stands for bad texts cannot be negative: step back from it
-            good, bad_p, bad_u = np.zeros_like(good), -bad_p, -bad_u
-        slope = np.concatenate([p.T @ (good + bad_p) + u.T @ bad_u + 1e-4 * w, [np.sum(good + bad_p) + np.sum(bad_u)]])
+        if np.logaddexp(0, zu).mean() < prior * np.logaddexp(0, zp).mean():
+            good, bad_p, bad_u = np.zeros_like(good), -bad_p, -bad_u  # the bad texts' part cannot be negative: step back
+        slope = np.concatenate([p.T @ (good + bad_p) + u.T @ bad_u + DECAY * w, [np.sum(good + bad_p) + np.sum(bad_u)]])
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
         step = 0.02 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
         w, b = w - step[:-1], b - step[-1]
-    return w / spread, float(b - np.dot(w, mean / spread))
+        if t > steps // 2:  # the average of the later steps is steadier than the last one
+            mean_w, mean_b = mean_w + w / (steps - steps // 2), mean_b + b / (steps - steps // 2)
+    return mean_w / spread, float(mean_b - np.dot(mean_w, mean / spread))
+
+
+def class_prior(good: int, marked: int) -> float:
+    """Share of good texts, two standard errors below the marked rows' share: too high a prior hides bad texts."""
+    share = good / marked if marked else 0.5
+    return min(0.99, max(0.01, share - 2 * (share * (1 - share) / max(marked, 1)) ** 0.5))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -96,7 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     marked = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     learned = marked.where(~held_out(F.col("doc_id")))
     n, good = learned.agg(F.count("*"), F.coalesce(F.sum("quality"), F.lit(0))).first()
-    prior = min(0.99, max(0.01, good / n)) if n else 0.5
+    prior = class_prior(good, n)
     first = F.xxhash64(F.lit("fit"), "doc_id")
     positive = learned.where("quality = 1").select("doc_id", F.lit(True).alias("positive"))
     unlabelled = docs.select("doc_id").distinct().join(labels.select("doc_id"), "doc_id", "left_anti").select("doc_id", F.lit(False).alias("positive"))
