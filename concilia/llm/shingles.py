@@ -18,8 +18,11 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: What each byte counts as: A-Z in lower case; for LETTERS, ASCII punctuation also separates words.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+LETTERS = LOWER.copy()
+LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -84,12 +87,12 @@ def span_hashes(body: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def word_hashes(column: pa.Array | pa.ChunkedArray, table: np.ndarray = LOWER) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For each block of texts: first text, last text + 1, hashes of all its words, first word of each text (+ end)."""
     body, offsets = text_bytes(column)
     for first, last in blocks(offsets):
         own = offsets[first : last + 1] - offsets[first]
-        part = _LOWER[body[offsets[first] : offsets[last]]]
+        part = table[body[offsets[first] : offsets[last]]]
         starts, ends = word_bounds(part, own)
         yield first, last, span_hashes(part, starts, ends), np.searchsorted(starts, own)
 
