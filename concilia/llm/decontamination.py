@@ -109,6 +109,8 @@ def edit_distances(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Fewest word edits between ``item`` and any part of each window (one per row)."""
     n, m = windows.shape
     ramp = np.arange(m + 1)
+    if not n:
+        return np.zeros(0, dtype=np.int64)
     row = np.zeros((n, m + 1), dtype=np.int64)
     for i, word in enumerate(item, 1):
         new = np.empty_like(row)
@@ -133,7 +135,9 @@ def _matches(words: np.ndarray, bounds: np.ndarray, items: list[np.ndarray], wal
     out: dict[tuple[int, int], int] = {}
     if not found:
         return []
-    places = np.unique(np.concatenate(found), axis=0)
+    places = np.concatenate(found)
+    # Walks of several repetitions find the same window of the same item.
+    places = places[np.unique((places[:, 0] << 42) + places[:, 2] + (1 << 40), return_index=True)[1]]
     text = np.searchsorted(bounds, places[:, 1], side="right") - 1
     for i in np.unique(places[:, 0]):
         item, own = items[i], places[:, 0] == i
@@ -142,7 +146,11 @@ def _matches(words: np.ndarray, bounds: np.ndarray, items: list[np.ndarray], wal
         columns = places[own, 2][:, None] + np.arange(-2 * most, len(item) + 2 * most)
         inside = (columns >= bounds[text[own]][:, None]) & (columns < bounds[text[own] + 1][:, None])
         windows = np.where(inside, padded[np.clip(columns, 0, len(words))], np.uint64(0))
-        for t, edits in zip(text[own].tolist(), edit_distances(item, windows).tolist(), strict=True):
+        # Within the tolerance, at least this many words of the window must be words of the item.
+        known = np.unique(item)
+        alike = known[np.minimum(np.searchsorted(known, windows), len(known) - 1)] == windows
+        likely = alike.sum(axis=1) >= len(item) - most
+        for t, edits in zip(text[own][likely].tolist(), edit_distances(item, windows[likely]).tolist(), strict=True):
             if edits <= most:
                 out[t, int(i)] = min(edits, out.get((t, int(i)), edits))
     return [(t, i, edits) for (t, i), edits in sorted(out.items())]
