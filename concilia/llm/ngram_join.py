@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +29,10 @@ SHARED, WHOLE = 5, 4
 #: Both only steer the cost.
 FREQUENT = 16
 FREQUENT_MOST = 1 << 20
-#: Shingles with a hash above this are too late in the order to matter for most prefixes and are not counted.
-COUNTED = np.uint64(int(0.4 * 2**64))
 #: Members of a group that the others are compared with first.
 HUBS = 4
+#: Another turn with other such members follows while at least one in this many comparisons finds a link.
+WORTHWHILE = 10
 PARTNERS_PER_TASK_GROUP = 256
 
 
@@ -44,25 +45,31 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
-def frequent_shingles(docs: DataFrame, most: int = FREQUENT_MOST) -> np.ndarray:
-    """Sorted hashes of the most frequent shingles, counted over all documents (up to ``most``).
+def frequent_shingles(docs: DataFrame, most: int = FREQUENT_MOST) -> tuple[np.ndarray, int]:
+    """The most frequent shingles, counted over all documents: sorted leading bits of their hashes, and the bits left out.
 
-    Shingles travel as sorted lists per hash range, counted within each block of texts first.
+    Shingles travel as sorted lists per hash range, counted within each block of texts first.  A range holds those of
+    about 2000 documents, so 32 more bits of each hash tell them apart at any size.
     """
-    ranges = max(64, docs.count() // 2000)
-    edges = (np.arange(1, ranges) * (int(COUNTED) // ranges)).astype(np.uint64)
+    range_bits = max(6, (docs.count() // 2000).bit_length())
+    cut = 32 - range_bits
+    edges = np.arange(1, 1 << range_bits).astype(np.uint64) << np.uint64(32)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, values, _ in _sets(batch.column(0)):
-                seen, counts = np.unique(values[values < COUNTED], return_counts=True)
+                seen, counts = np.unique(values >> np.uint64(cut), return_counts=True)
                 bounds = np.concatenate(([0], np.searchsorted(seen, edges), [len(seen)]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(ranges), pa.int32()), _lists(seen.view(np.int64), bounds), _lists(counts.astype(np.int32), bounds)],
+                    [pa.array(np.arange(1 << range_bits), pa.int32()), _lists(seen.astype(np.uint32).view(np.int32), bounds), _lists(counts.astype(np.int32), bounds)],
                     ["range", "shingles", "counts"])
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [(np.asarray(b.column("shingles").flatten()), np.asarray(b.column("counts").flatten())) for b in batches]
+        got = []
+        for batch in batches:
+            sizes = np.asarray(pc.list_value_length(batch.column("shingles")))
+            high = np.repeat(np.asarray(batch.column("range"), np.int64) << 32, sizes)
+            got.append((high | np.asarray(batch.column("shingles").flatten()).view(np.uint32), np.asarray(batch.column("counts").flatten())))
         if got:
             values, counts = (np.concatenate(x) for x in zip(*got, strict=True))
             order = np.argsort(values)
@@ -72,10 +79,10 @@ def frequent_shingles(docs: DataFrame, most: int = FREQUENT_MOST) -> np.ndarray:
             often = totals >= FREQUENT
             yield pa.RecordBatch.from_arrays([pa.array(values[starts][often]), pa.array(totals[often])], ["shingle", "n"])
 
-    lists = map_batches(docs.select("text"), parts, "range int, shingles array<long>, counts array<int>")
+    lists = map_batches(docs.select("text"), parts, "range int, shingles array<int>, counts array<int>")
     counted = map_batches(lists.repartition("range"), sums, "shingle long, n long")
     top = counted.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toArrow()
-    return np.sort(np.asarray(top.column(0).combine_chunks()).view(np.uint64))
+    return np.sort(np.asarray(top.column(0).combine_chunks()).view(np.uint64)), cut
 
 
 def _prefix(shingles: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, int]:
@@ -88,19 +95,21 @@ def _prefix(shingles: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, int]:
     least = -(-WHOLE * n // SHARED)
     crowded = int(np.count_nonzero(often[: n - least + 1]))
     need = min(least, 1 + min(n // 8, n // 32 + crowded))
-    length = n - least + need
     rare = shingles[~often]
+    if len(rare) > n - least:  # frequent shingles alone make no similar set: do not reach for them
+        need = min(need, len(rare) - (n - least))
+    length = n - least + need
     return (rare[:length] if len(rare) >= length else np.concatenate((rare, shingles[often][: length - len(rare)]))), need
 
 
-def profiles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def profiles(docs: DataFrame, frequent: np.ndarray, cut: int) -> DataFrame:
     """Per document: size of its shingle set, a hash of the set, its prefix, and how much of it partners must share."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, values, bounds in _sets(batch.column("text")):
                 often = np.zeros(len(values), dtype=bool)
                 if len(frequent):
-                    often = frequent[np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)] == values
+                    often = frequent[np.minimum(np.searchsorted(frequent, values >> np.uint64(cut)), len(frequent) - 1)] == values >> np.uint64(cut)
                 sums = np.concatenate(([0], np.cumsum(mix(values + np.uint64(1)), dtype=np.uint64))).astype(np.uint64)
                 sizes = np.diff(bounds)
                 own = mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64))
@@ -146,47 +155,61 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_batches(ordered, _compare, "a long, b long")
 
 
+def linked_groups(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """``set_id`` and ``root`` (smallest set_id reachable over links) of all sets that link with another one.
+
+    ``shared`` says which sets (``set_id``, size ``n``) hold which ``shingle``; two sets are compared when they share at
+    least the smaller ``need`` of them.  ``texts`` has each set's text.
+    """
+    left, links, turn = shared.withColumn("in_group", F.col("set_id")), None, 0
+    while True:
+        hubs = left.groupBy("shingle").agg(*[F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(k), "set_id"), "set_id", "in_group")).alias(f"hub{k}") for k in range(HUBS)])
+        hub = F.explode(F.array_distinct(F.array(*[F.struct(f"hub{k}.set_id", f"hub{k}.in_group") for k in range(HUBS)])))
+        met = (left.join(hubs, "shingle").select("set_id", "need", "in_group", hub.alias("hub")).where("hub.in_group <> in_group")
+               .groupBy("set_id", F.col("hub.set_id").alias("hub")).agg(F.count("*").alias("n"), F.first("need").alias("need")).where("2 * n >= need"))
+        best = Window.partitionBy("set_id").orderBy(F.desc("n"), "hub")
+        pairs = stored(met.withColumn("place", F.row_number().over(best)).where(F.col("place") <= HUBS).select(F.col("hub").alias("a"), F.col("set_id").alias("b")), "pairs")
+        found = stored(similar_pairs(pairs, texts), "links")
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links).withColumnsRenamed({"node": "set_id", "root": "in_group"})
+        grouped = left.drop("in_group").join(groups, "set_id", "left").withColumn("in_group", F.coalesce("in_group", "set_id"))
+        several = grouped.groupBy("shingle").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low < high").select("shingle")
+        left, turn = stored(grouped.join(several, "shingle"), "between"), turn + 1
+        if found.count() * WORTHWHILE < pairs.count() or left.isEmpty():
+            break
+    right = left.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "need", "in_group")])
+    between = (left.join(right, "shingle")
+               .where((F.col("set_id") < F.col("set_id_b")) & (F.col("in_group") != F.col("in_group_b"))
+                      & (SHARED * F.least("n", "n_b") >= WHOLE * F.greatest("n", "n_b")))
+               .groupBy("set_id", "set_id_b").agg(F.count("*").alias("common"), F.first(F.least("need", "need_b")).alias("need"))
+               .where("common >= need").select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b")))
+    links = links.unionByName(similar_pairs(stored(between, "pairs"), texts))
+    return connected_components(links).withColumnRenamed("node", "set_id")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest doc_id reachable over links) of every document.
 
     Null and blank texts have no shingles and stay alone; a text of fewer than five words is one shingle.  Repeated
     rows stay, each with its own text's result.  Sets are told apart by a 64-bit hash.
     """
-    known = stored(profiles(docs, frequent_shingles(docs)), "profiles")
+    known = stored(profiles(docs, *frequent_shingles(docs)), "profiles")
     full = known.where("n_shingles > 0")
     sets = full.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n"), F.first("need").alias("need"))
 
     by_shingle = Window.partitionBy("shingle")
-    postings = full.select("set_id", F.explode("prefix").alias("shingle"))
+    postings = full.select("set_id", "need", F.explode("prefix").alias("shingle"))
     met = (postings.withColumn("low", F.min("set_id").over(by_shingle)).withColumn("high", F.max("set_id").over(by_shingle))
-           .where("low < high").select("shingle", "set_id").distinct())
-    meetings = met.groupBy("set_id").agg(F.count("*").alias("met")).join(sets, "set_id")
-    # A partner is no smaller than 4/5 of the set, so it asks for at least this many shared shingles.
-    suspects = stored(meetings.where(F.col("met") >= 1 + F.floor(F.floor(F.col("n") * WHOLE / SHARED) / 32)).drop("met"), "suspects")
-    shared = stored(met.join(suspects.select("set_id", "n", "need"), "set_id"), "shared")
+           .withColumn("asked", F.min("need").over(by_shingle)).where("low < high").select("shingle", "set_id", "asked").distinct())
+    met = stored(met, "met")
+    # Sets that share fewer shingles than any set they meet asks for have no partner; the others' texts are fetched.
+    meetings = met.groupBy("set_id").agg(F.count("*").alias("met"), F.min("asked").alias("asked")).where("met >= asked")
+    suspects = stored(meetings.select("set_id").join(sets, "set_id"), "suspects")
+    shared = stored(met.drop("asked").join(suspects.select("set_id", "n", "need"), "set_id"), "shared")
     texts = (docs.select("doc_id", "text").join(suspects.select("set_id", F.col("first_doc").alias("doc_id")), "doc_id"))
     texts = stored(texts.dropDuplicates(["set_id"]).select("set_id", "text"), "texts")
 
-    hubs = shared.groupBy("shingle").agg(*[F.min(F.struct(F.xxhash64(F.lit(k), "set_id"), "set_id"))["set_id"].alias(f"hub{k}") for k in range(HUBS)])
-    met_hubs = (shared.join(hubs, "shingle").select("set_id", "need", F.explode(F.array_distinct(F.array(*[f"hub{k}" for k in range(HUBS)]))).alias("hub"))
-                .where("hub <> set_id").groupBy("set_id", "hub").agg(F.count("*").alias("n"), F.first("need").alias("need")).where("2 * n >= need"))
-    best = Window.partitionBy("set_id").orderBy(F.desc("n"), "hub")
-    first_pairs = met_hubs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= HUBS).select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
-    links = stored(similar_pairs(first_pairs, texts), "links")
-
-    group = connected_components(links).withColumnsRenamed({"node": "set_id", "root": "in_group"})
-    grouped = shared.join(group, "set_id", "left").withColumn("in_group", F.coalesce("in_group", "set_id"))
-    several = grouped.groupBy("shingle").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low < high").select("shingle")
-    left = stored(grouped.join(several, "shingle"), "between")
-    right = left.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "need", "in_group")])
-    between = (left.join(right, "shingle")
-               .where((F.col("set_id") < F.col("set_id_b")) & (F.col("in_group") != F.col("in_group_b"))
-                      & (SHARED * F.least("n", "n_b") >= WHOLE * F.greatest("n", "n_b")))
-               .groupBy("set_id", "set_id_b").agg(F.count("*").alias("common"), F.first(F.least("need", "need_b")).alias("need"))
-               .where("common >= need").select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b")))
-    links = links.unionByName(similar_pairs(between, texts))
-
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    roots = linked_groups(shared, texts)
     members = sets.select("set_id", "first_doc").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = members.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     found = members.join(smallest, "root").select("set_id", "component_id")
