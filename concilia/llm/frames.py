@@ -49,3 +49,17 @@ def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, rows:
     return (dealt.withColumn(name, F.row_number().over(within).cast("long") - 1)
             .join(offsets.drop("count"), [*keys, "_range"])
             .withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_offset"))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``_key``, a hash of the whole row: equal for equal rows, whatever ids repeat or are null."""
+    plain = [f"`{f.name}`" for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]
+    return docs.withColumn("_key", F.xxhash64(*plain))
+
+
+def rejoined(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The document of every row of ``decisions`` (by ``_key``), with the decisions' other columns.
+
+    A document repeated in ``docs`` counts once here; ``decisions`` says how often it comes back.
+    """
+    return keyed(docs).dropDuplicates(["_key"]).join(decisions, "_key").drop("_key")
