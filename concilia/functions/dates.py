@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concilia import presets
+from concilia.functions.parse import ISO_TEXT
 
 
-# A full ISO calendar date at the start of the text; Spark's cast would also take '2024' or '2024-01'.
-ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -21,10 +19,10 @@ def _col(c: Column | str) -> Column:
 def parse_cutoff_date(c: Column | str) -> Column:
     """Date of a cut-off text: ISO date or date-time text, or day-first ``d/M/yyyy``.
 
-    Returns null for null or unparseable text instead of failing the query.
+    Returns null for null or any other text (``2024``, ``2024-01-02 noon``) instead of failing the query.
     """
     c = _col(c)
-    iso = F.when(c.rlike(ISO_DATE_PREFIX), c.try_cast("date"))
+    iso = F.when(c.rlike(ISO_TEXT), c.try_cast("date"))
     return F.coalesce(iso, F.try_to_date(c, "d/M/yyyy"))
 
 
@@ -64,11 +62,6 @@ def run_folder(c: Column | str, root: str = presets.REPORT_FOLDER) -> Column:
     return F.concat_ws("/", F.lit(root), F.year(c).cast("string"), month_label(c), day_label(c))
 
 
-def format_date(c: Column | str, fmt: str = "dd/MM/yyyy") -> Column:
-    """Date as text, day-first by default."""
-    return F.date_format(_col(c), fmt)
-
-
 def date_parts(df: DataFrame, date: str, month: str = "mes", year: str = "anho") -> DataFrame:
     """Adds the month and year of ``date``."""
     return df.withColumns({month: F.month(date), year: F.year(date)})

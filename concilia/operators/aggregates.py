@@ -1,4 +1,4 @@
-"""Aggregations of the audit: attribute pivot, per-key counts, identity tallies and spans.
+"""Aggregations of the audit: attribute pivot, per-key counts and identity tallies.
 
 All of them are hash aggregations with a map-side partial step, so a key that
 holds a large share of the rows is reduced before the shuffle and never lands
@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concilia.functions.dates import record_key
 from concilia.presets import SideColumns
 
 SUM_TYPE = "decimal(38,6)"
@@ -31,11 +30,6 @@ def pivot_attributes(df: DataFrame, group_by: Sequence[str], attr: str, value: s
     return df.groupBy(*group_by).agg(*aggs)
 
 
-def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "cantidad") -> DataFrame:
-    """Rows per key, duplicates included."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def _side(df: DataFrame, cols: SideColumns, out: SideColumns, is_left: bool, with_identity: bool) -> DataFrame:
     sel = [F.col(cols.date).alias(out.date), F.col(cols.fund).cast("long").alias(out.fund)]
     if with_identity:
@@ -77,24 +71,3 @@ def key_tally(tally: DataFrame, out: SideColumns) -> DataFrame:
         F.sum(F.when(F.col("n_right") == 0, F.col("n_left")).otherwise(0)).alias("left_unmatched"),
         F.sum(F.when(F.col("n_left") == 0, F.col("n_right")).otherwise(0)).alias("right_unmatched"),
     )
-
-
-def series_span(df: DataFrame, series: str, date: str) -> DataFrame:
-    """Per series: first date, last date and number of distinct dates.
-
-    Columns: ``series``, fecha_minima, fecha_maxima, cantidad.
-    """
-    pairs = df.select(series, date).where(F.col(series).isNotNull() & F.col(date).isNotNull()).distinct()
-    return pairs.groupBy(series).agg(F.min(date).alias("fecha_minima"), F.max(date).alias("fecha_maxima"),
-                                     F.count(F.lit(1)).alias("cantidad"))
-
-
-def series_completeness(spans: DataFrame) -> DataFrame:
-    """Adds expected calendar days between first and last date, and the shortfall."""
-    expected = (F.datediff("fecha_maxima", "fecha_minima") + 1).cast("long")
-    return spans.withColumn("r_teoricos", expected).withColumn("diferencia", F.col("r_teoricos") - F.col("cantidad"))
-
-
-def with_record_key(df: DataFrame, date: str, fund: str, name: str = "key") -> DataFrame:
-    """Adds the text key of a (date, fund) pair."""
-    return df.withColumn(name, record_key(date, fund))

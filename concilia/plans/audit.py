@@ -5,11 +5,12 @@ days just before it); on Friday it audits the whole history from 2016-01-01 to
 T-2, reading both sides one calendar year at a time, and also writes the gap
 file; on a non-business day it does nothing.
 
-Both sides and the identity tally are checkpointed into the shared checkpoint
-folder before the outputs are written, so each output re-reads them instead of
-recomputing the sources, and a lost executor does not restart the run.  The
-summary's figures come from the tally (one small aggregation); rows are
-fetched only for the files that hold them.
+A full audit types the raw feed once, into a table partitioned by year, and reads
+the year pieces from there; stored tables can be passed instead.  Both sides and
+all results are stored on the shared folder before the first report file is
+replaced, so a run that fails leaves the day's earlier files as they were, and a
+lost executor does not restart it.  The summary's figures come from the identity
+tally (one small aggregation); rows are fetched only for the files that hold them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from concilia import presets
+from concilia.operators.filters import filter_window
 from concilia.operators.calendar import run_window, year_periods
 from concilia.operators.reshape import union_all
 from concilia.plans.gaps import gap_report, observed_gaps
@@ -29,8 +31,8 @@ from concilia.plans.reconcile import (F_SIDE, W_SIDE, label_counts, feed_side, m
                                       tallies, unmatched_identities, warehouse_side)
 from concilia.plans.schedule import calendar
 from concilia.plans.warehouse import NORMALIZED_COLUMNS, normalize_report, wide_report_pieces
-from concilia.session import materialize, output_root, window_folder
-from concilia.sources.delimited import read_delimited, run_folder_path, write_delimited
+from concilia.session import output_root, run_scoped_dir, stored, window_folder
+from concilia.sources.delimited import clear_output, output_exists, read_delimited, run_folder_path, write_delimited
 from concilia.sources.feed import TYPED_FEED_COLUMNS, feed_in_window, typed_feed
 from concilia.sources.tables import read_table
 
@@ -47,14 +49,6 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("ruta", T.StringType()),
 ])
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("fecha_ejecucion", T.DateType()),
-    T.StructField("llaves_con_diferencia", T.LongType()),
-    T.StructField("faltan_en_bodega", T.LongType()),
-    T.StructField("faltan_en_feed", T.LongType()),
-    T.StructField("limpio", T.BooleanType()),
-])
-
 OUTPUT_FILES = {
     "surplus": "surplus_by_date",
     "missing_from_warehouse": "no_records_warehouse",
@@ -75,34 +69,47 @@ def plan_run(spark: SparkSession, data_dir: str, run_date: str) -> tuple[str, st
     return row["modo"], iso(row["inicio"]), iso(row["fin"])
 
 
-def read_sides(spark: SparkSession, data_dir: str, start: str, end: str, by_year: bool) -> tuple[DataFrame, DataFrame]:
-    """Both sides over ``[start, end]``; with ``by_year`` each side is read one calendar year at a time."""
-    pieces = year_periods(start, end) if by_year else []
-    if not pieces:
-        return warehouse_side(spark, data_dir, start, end), feed_side(spark, data_dir, start, end)
-    w = [normalize_report(piece) for piece in wide_report_pieces(spark, data_dir, pieces)]
+def typed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed feed, parsed once and stored partitioned by the year of the cut-off date."""
+    folder = run_scoped_dir(spark, "typed_feed")
     typed = typed_feed(read_table(spark, data_dir, "feed_f523"))
-    f = [feed_in_window(typed, lo, hi) for lo, hi in pieces]
-    return union_all(w), union_all(f)
+    typed.write.partitionBy("anho").parquet(folder)
+    return spark.read.schema(typed.schema).parquet(folder).select(*typed.columns)
 
 
-def audit_window(spark: SparkSession, w: DataFrame, f: DataFrame, folder: str, with_gaps: bool,
-                 run_info: dict | None = None) -> DataFrame:
+def read_sides(spark: SparkSession, data_dir: str, start: str, end: str, by_year: bool, report: DataFrame | None = None,
+               feed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both sides over ``[start, end]``; with ``by_year`` each side is read one calendar year at a time.
+
+    ``report`` (wide report) and ``feed`` (typed feed) are stored tables to read instead of the raw ones; with tables
+    partitioned by year, only the window's years are read.
+    """
+    pieces = year_periods(start, end) if by_year else []
+    if report is not None:
+        years = F.year("fecha_corte").between(int(start[:4]), int(end[:4]))
+        w = normalize_report(filter_window(report.where(years), "fecha_corte", start, end))
+    elif pieces:
+        w = union_all([normalize_report(piece) for piece in wide_report_pieces(spark, data_dir, pieces)])
+    else:
+        w = warehouse_side(spark, data_dir, start, end)
+    if feed is None and not pieces:
+        return w, feed_side(spark, data_dir, start, end)
+    typed = feed if feed is not None else typed_by_year(spark, data_dir)
+    spans = pieces or [(start, end)]
+    return w, union_all([feed_in_window(typed.where(F.col("anho").between(int(lo[:4]), int(hi[:4]))), lo, hi) for lo, hi in spans])
+
+
+def audit_window(spark: SparkSession, w: DataFrame, f: DataFrame, folder: str, with_gaps: bool) -> DataFrame:
     """Reconciles two sides, writes the run's files under ``folder`` and returns the manifest.
 
-    The run's information (``run_info``: mode and window) is written first as the
-    folder's own file, replacing the folder, so a rerun leaves no output of an
-    earlier run of the same day behind.  Manifest rows (nombre, filas, escrito,
-    ruta): the surplus file is written when some key differs (even header-only),
-    each missing-row file only when it has rows, the summary always, and the gap
-    file only when ``with_gaps``.
+    Manifest rows (nombre, filas, escrito, ruta): the surplus file is written when some key differs (even
+    header-only), each missing-row file only when it has rows, the summary always, and the gap file only when
+    ``with_gaps``.  Each output replaces its own earlier version, one without rows empties it, and other files in
+    ``folder`` stay.  No file is touched before all results are stored.
     """
-    info = {"modo": None, "inicio": None, "fin": None, **(run_info or {})}
-    write_delimited(spark.createDataFrame([(info["modo"], info["inicio"], info["fin"])],
-                                          "modo string, inicio string, fin string"), folder)
-    w, f = materialize(w), materialize(f)
+    w, f = stored(w, "warehouse"), stored(f, "feed")
     ids, keys = tallies(w, f)
-    ids, keys = materialize(ids), materialize(keys)
+    ids, keys = stored(ids, "identities"), stored(keys, "keys")
     stats = keys.agg(
         F.count_if(F.col("n_left") != F.col("n_right")).alias("differing"),
         F.count_if(F.col("n_left") > F.col("n_right")).alias("surplus"),
@@ -111,51 +118,58 @@ def audit_window(spark: SparkSession, w: DataFrame, f: DataFrame, folder: str, w
         F.coalesce(F.sum(F.when(F.col("n_left") > F.col("n_right"), F.col("left_unmatched"))), F.lit(0))
         .alias("missing_feed"),
     ).first()
-    counts = label_counts(keys)
     paths = {k: os.path.join(folder, v) for k, v in OUTPUT_FILES.items()}
-    manifest = []
-
-    def emit(name: str, df: DataFrame, rows: int, write: bool) -> str | None:
-        if write:
-            write_delimited(df, paths[name])
-        manifest.append((name, int(rows), bool(write), paths[name] if write else None))
-        return paths[name] if write else None
-
-    surplus_path = emit("surplus", surplus_report(counts), stats["surplus"], stats["differing"] > 0)
     mfw = missing_rows(f, F_SIDE, unmatched_identities(ids, keys, "right", gated=True)).select(*TYPED_FEED_COLUMNS)
-    mfw_path = emit("missing_from_warehouse", mfw, stats["missing_wh"], stats["missing_wh"] > 0)
     mff = missing_rows(w, W_SIDE, unmatched_identities(ids, keys, "left", gated=True)).select(*NORMALIZED_COLUMNS)
-    mff_path = emit("missing_from_feed", mff, stats["missing_feed"], stats["missing_feed"] > 0)
-    summary = spark.createDataFrame([
-        (presets.SUMMARY_DIFFERING_KEYS, int(stats["differing"]), surplus_path),
-        (presets.SUMMARY_MISSING_FROM_WAREHOUSE, int(stats["missing_wh"]), mfw_path),
-        (presets.SUMMARY_MISSING_FROM_FEED, int(stats["missing_feed"]), mff_path),
-    ], SUMMARY_SCHEMA)
-    emit("summary", summary, 3, True)
+    written = {"surplus": stats["differing"] > 0, "missing_from_warehouse": stats["missing_wh"] > 0,
+               "missing_from_feed": stats["missing_feed"] > 0}
+    summary = spark.createDataFrame(
+        [(label, int(stats[figure]), paths[name] if written[name] else None) for label, figure, name in [
+            (presets.SUMMARY_DIFFERING_KEYS, "differing", "surplus"),
+            (presets.SUMMARY_MISSING_FROM_WAREHOUSE, "missing_wh", "missing_from_warehouse"),
+            (presets.SUMMARY_MISSING_FROM_FEED, "missing_feed", "missing_from_feed")]], SUMMARY_SCHEMA)
+    outputs = {"surplus": (surplus_report(label_counts(keys)), stats["surplus"]),
+               "missing_from_warehouse": (mfw, stats["missing_wh"]), "missing_from_feed": (mff, stats["missing_feed"]),
+               "summary": (summary, 3)}
     if with_gaps:
-        gaps = materialize(gap_report(observed_gaps(w, W_SIDE.fund, W_SIDE.date)))
-        emit("gaps", gaps, gaps.count(), True)
+        gaps = gap_report(observed_gaps(w, W_SIDE.fund, W_SIDE.date))
+        outputs["gaps"] = gaps, None
+    ready = {name: stored(df, name) for name, (df, _) in outputs.items() if written.get(name, True)}
+    manifest = []
+    for name, (_, rows) in outputs.items():
+        if name in ready:
+            write_delimited(ready[name], paths[name])
+        else:
+            clear_output(spark, paths[name])
+        rows = ready[name].count() if rows is None else rows
+        manifest.append((name, int(rows), name in ready, paths[name] if name in ready else None))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
 def run_audit(spark: SparkSession, data_dir: str, run_date: str, output_dir: str | None = None,
-              modes: tuple[str, ...] = ("daily", "full")) -> DataFrame | None:
-    """Runs the audit for ``run_date`` when its mode is in ``modes``; returns the manifest or None."""
+              modes: tuple[str, ...] = ("daily", "full"), report: DataFrame | None = None,
+              feed: DataFrame | None = None) -> DataFrame | None:
+    """Runs the audit for ``run_date`` when its mode is in ``modes``; returns the manifest or None.
+
+    ``report`` and ``feed`` are stored tables to audit, as for ``read_sides``.
+    """
     mode, start, end = plan_run(spark, data_dir, run_date)
     if mode not in modes:
         return None
-    w, f = read_sides(spark, data_dir, start, end, by_year=(mode == "full"))
+    w, f = read_sides(spark, data_dir, start, end, by_year=(mode == "full"), report=report, feed=feed)
     folder = run_folder_path(output_root(spark, output_dir), run_date)
-    return audit_window(spark, w, f, folder, with_gaps=(mode == "full"),
-                        run_info={"modo": mode, "inicio": start, "fin": end})
+    return audit_window(spark, w, f, folder, with_gaps=(mode == "full"))
+
+
+def read_summary(spark: SparkSession, run_date: str, output_dir: str | None = None) -> DataFrame:
+    """The summary that the audit of ``run_date`` wrote; no rows when there is none."""
+    path = os.path.join(run_folder_path(output_root(spark, output_dir), run_date), OUTPUT_FILES["summary"])
+    return read_delimited(spark, path, SUMMARY_SCHEMA) if output_exists(spark, path) else spark.createDataFrame([], SUMMARY_SCHEMA)
 
 
 def _summary_of(spark: SparkSession, manifest: DataFrame | None, output_dir: str | None,
                 run_date: str) -> DataFrame:
-    if manifest is None:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    path = os.path.join(run_folder_path(output_root(spark, output_dir), run_date), OUTPUT_FILES["summary"])
-    return read_delimited(spark, path, SUMMARY_SCHEMA)
+    return spark.createDataFrame([], SUMMARY_SCHEMA) if manifest is None else read_summary(spark, run_date, output_dir)
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str, run_date: str = "2024-01-17",
@@ -191,13 +205,16 @@ def alert_decision(summary: DataFrame, run_date: str) -> DataFrame:
         "faltan_en_feed", (F.col("llaves_con_diferencia") == 0).alias("limpio"))
 
 
+def read_alert_decision(spark: SparkSession, run_date: str, output_dir: str | None = None) -> DataFrame:
+    """Decides from the written summary of ``run_date`` whether it needs an alert; no row without a summary."""
+    return alert_decision(read_summary(spark, run_date, output_dir), run_date)
+
+
 def run_alert_decision(spark: SparkSession, data_dir: str, run_date: str = "2024-01-17",
                        output_dir: str | None = None) -> DataFrame:
-    """Audits ``run_date``, reads its written summary back and decides whether it needs an alert."""
-    manifest = run_audit(spark, data_dir, run_date, output_dir)
-    if manifest is None:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return alert_decision(_summary_of(spark, manifest, output_dir, run_date), run_date)
+    """Audits ``run_date``, then decides from the summary it wrote whether it needs an alert."""
+    run_audit(spark, data_dir, run_date, output_dir)
+    return read_alert_decision(spark, run_date, output_dir)
 
 
 def run_summary(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
@@ -205,5 +222,5 @@ def run_summary(spark: SparkSession, data_dir: str, start: str | None = None, en
     """The three-row summary of an audit over ``[start, end]`` (default: all dates); files are written too."""
     w, f = warehouse_side(spark, data_dir, start, end), feed_side(spark, data_dir, start, end)
     folder = window_folder(spark, start, end, output_dir)
-    audit_window(spark, w, f, folder, with_gaps=False, run_info={"modo": "ventana", "inicio": start, "fin": end})
+    audit_window(spark, w, f, folder, with_gaps=False)
     return read_delimited(spark, os.path.join(folder, OUTPUT_FILES["summary"]), SUMMARY_SCHEMA)

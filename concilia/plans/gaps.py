@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from concilia.functions.dates import stamp_run
 from concilia.plans.reconcile import TYPED_FEED_SQL, feed_side
 from concilia.plans.warehouse import WIDE_REPORT_SQL, build_wide_report
-from concilia.session import materialize, window_folder
+from concilia.session import stored, window_folder
 from concilia.sources.delimited import write_delimited
 
 
@@ -89,12 +89,11 @@ def presence_matrix(df: DataFrame, series: str, date: str) -> DataFrame:
     dates are bounded by the calendar days of the data's range and broadcast.
     """
     pairs = series_pairs(df, series, date)
-    funds = pairs.select(series).distinct()
-    dates = pairs.select(F.col(date).alias("fecha")).distinct()
-    grid = funds.crossJoin(F.broadcast(dates))
-    marks = pairs.select(F.col(series).alias("__s"), F.col(date).alias("__d"), F.lit(True).alias("__p"))
-    joined = grid.join(marks, (F.col(series) == F.col("__s")) & (F.col("fecha") == F.col("__d")), "left")
-    return joined.select(series, "fecha", F.coalesce(F.col("__p"), F.lit(False)).alias("presente"))
+    dates = pairs.agg(F.array_sort(F.collect_set(date)).alias("__all"))
+    own = pairs.groupBy(series).agg(F.collect_set(date).alias("__own"))
+    days = F.transform("__all", lambda day: F.struct(day.alias("fecha"), F.array_contains(F.col("__own"), day).alias("presente")))
+    # One row of dates meets every series; the grid is made in place and never shuffled.
+    return own.crossJoin(F.broadcast(dates)).select(series, F.inline(days))
 
 
 def missing_days(df: DataFrame, date: str) -> DataFrame:
@@ -115,7 +114,7 @@ def date_gaps_observed(spark: SparkSession, data_dir: str, start: str | None = N
     Every row carries the run's processing time; the gap file is written pipe-separated.
     """
     w = build_wide_report(spark, data_dir, start, end)
-    result = materialize(gap_report(observed_gaps(w, "codigo_neg", "fecha_corte")))
+    result = stored(gap_report(observed_gaps(w, "codigo_neg", "fecha_corte")), "gaps")
     write_delimited(result, os.path.join(window_folder(spark, start, end, output_dir), "missing_dates"))
     return result
 

@@ -34,8 +34,8 @@ from concilia.operators.joins import restore_rows, rows_for_keys
 from concilia.plans.warehouse import (NORMALIZED_COLUMNS, NORMALIZED_REPORT_SQL, WIDE_REPORT_SQL, build_wide_report,
                                       normalize_report)
 from concilia.sources.feed import TYPED_FEED_COLUMNS, feed_in_window, quarantined_feed, typed_feed
-from concilia.session import materialize, output_root, window_folder
-from concilia.sources.delimited import write_delimited
+from concilia.session import output_root, stored, window_folder
+from concilia.sources.delimited import clear_output, write_delimited
 from concilia.sources.tables import read_table
 
 W_SIDE = presets.WAREHOUSE_SIDE
@@ -245,10 +245,13 @@ def surplus_report_job(spark: SparkSession, data_dir: str, start: str | None = N
     The pipe-separated file is written whenever any key differs, even when no key
     has a warehouse surplus (then it holds only the header).
     """
-    counts = materialize(reconcile_counts_job(spark, data_dir, start, end))
+    counts = stored(reconcile_counts_job(spark, data_dir, start, end), "counts")
     surplus = surplus_report(counts)
-    if not counts.where(F.col("bool") == 1).isEmpty():
-        write_delimited(surplus, os.path.join(window_folder(spark, start, end, output_dir), "surplus_by_date"))
+    path = os.path.join(window_folder(spark, start, end, output_dir), "surplus_by_date")
+    if counts.where(F.col("bool") == 1).isEmpty():
+        clear_output(spark, path)
+    else:
+        write_delimited(surplus, path)
     return surplus
 
 
@@ -324,7 +327,7 @@ def _missing(spark, data_dir, start, end, side: str, gated: bool, fan_out: bool)
 
 
 def _written_if_rows(spark, rows: DataFrame, start, end, output_dir, name: str) -> DataFrame:
-    rows = materialize(rows)
+    rows = stored(rows, name)
     write_delimited(rows, os.path.join(window_folder(spark, start, end, output_dir), name), skip_empty=True)
     return rows
 
@@ -379,9 +382,9 @@ def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     ``raw`` gives the raw records directly, for example from the ``paged_feed``
     source (whose failed pages fail the read); by default they are read from
-    ``data_dir``.
+    ``data_dir``.  The source is read once, so accepted and rejected records add up.
     """
-    raw = raw if raw is not None else read_table(spark, data_dir, "feed_f523")
+    raw = stored(raw if raw is not None else read_table(spark, data_dir, "feed_f523"), "feed")
     root = os.path.join(output_root(spark, output_dir), "tables")
     typed_feed(raw).write.mode("overwrite").parquet(os.path.join(root, "feed_typed"))
     quarantined_feed(raw).write.mode("overwrite").parquet(os.path.join(root, "feed_quarantine"))
@@ -403,7 +406,7 @@ def _int_sql(c: str, t: str = "INTEGER") -> str:
     return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS {t}) END"
 
 
-_FEED_PARSED = {
+FEED_PARSED_SQL = {
     "fecha_corte": "coalesce(CAST(TRY_CAST(fecha_corte AS TIMESTAMP) AS DATE), "
                    "CAST(TRY_STRPTIME(fecha_corte, '%d/%m/%Y') AS DATE))",
     **{f: _int_sql(f) for f in presets.FEED_INT_FIELDS},
@@ -420,9 +423,9 @@ def _reason_sql() -> str:
         if f in presets.FEED_TEXT_FIELDS:
             continue
         if f in ("fecha_corte", "codigo_negocio"):
-            parts.append(f"WHEN ({_FEED_PARSED[f]}) IS NULL THEN '{f}'")
+            parts.append(f"WHEN ({FEED_PARSED_SQL[f]}) IS NULL THEN '{f}'")
         else:
-            parts.append(f"WHEN {f} IS NOT NULL AND ({_FEED_PARSED[f]}) IS NULL THEN '{f}'")
+            parts.append(f"WHEN {f} IS NOT NULL AND ({FEED_PARSED_SQL[f]}) IS NULL THEN '{f}'")
     return "CASE " + " ".join(parts) + " END"
 
 
@@ -430,7 +433,7 @@ FEED_QUARANTINE_SQL = f"""
 SELECT * FROM (SELECT feed_f523.*, {_reason_sql()} AS motivo FROM feed_f523) WHERE motivo IS NOT NULL
 """
 
-_FEED_TYPED_SELECT = ",\n    ".join(f"{_FEED_PARSED[name]} AS {name}" for name in presets.FEED_FIELDS)
+_FEED_TYPED_SELECT = ",\n    ".join(f"{FEED_PARSED_SQL[name]} AS {name}" for name in presets.FEED_FIELDS)
 
 TYPED_FEED_SQL = f"""
 SELECT t.*, CAST(month(fecha_corte) AS INTEGER) AS mes, CAST(year(fecha_corte) AS INTEGER) AS anho,

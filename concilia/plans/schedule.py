@@ -13,19 +13,28 @@ from pyspark.sql import functions as F
 from concilia import presets
 from concilia.functions.dates import month_label, day_label, run_folder
 from concilia.operators.calendar import (add_business_days, business_calendar, cutoff_window,
-                                         flag_business_days, run_window, split_by_year, subtract_business_days)
+                                         flag_business_days, run_window, split_by_year, statutory_holidays,
+                                         subtract_business_days)
 from concilia.sources.feed import typed_feed
 from concilia.sources.tables import read_table
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business calendar over the report's calendar range, from the holiday table in ``data_dir``."""
-    return business_calendar(spark, read_table(spark, data_dir, "festivos"))
+    """The business calendar for any date an audit or a publication can have.
+
+    Holidays come from the table in ``data_dir`` for the years it covers and from the statutory rules for all others.
+    """
+    listed = read_table(spark, data_dir, "festivos").select("fecha")
+    covered = listed.select(F.year("fecha").alias("__year")).distinct()
+    first, last = presets.DATED_FROM, presets.DATED_TO
+    ruled = statutory_holidays(spark, int(first[:4]), int(last[:4])).select("fecha")
+    others = ruled.join(F.broadcast(covered), F.year("fecha") == F.col("__year"), "left_anti")
+    return business_calendar(spark, listed.unionByName(others), first, last)
 
 
 def business_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day of 2015-2026: fecha, es_habil and the running business-day ordinal."""
-    return calendar(spark, data_dir)
+    return business_calendar(spark, read_table(spark, data_dir, "festivos"))
 
 
 def flag_business_days_job(spark: SparkSession, data_dir: str) -> DataFrame:

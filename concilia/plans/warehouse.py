@@ -19,7 +19,7 @@ from concilia.operators.aggregates import pivot_attributes
 from concilia.operators.calendar import year_periods
 from concilia.operators.filters import exclude_codes, filter_window, select_report
 from concilia.operators.joins import join_registry, star_join, unmatched_rows
-from concilia.session import output_root
+from concilia.session import output_root, stored
 from concilia.sources.delimited import write_delimited
 from concilia.sources.tables import read_table
 
@@ -312,9 +312,9 @@ def report_export_sorted(spark: SparkSession, data_dir: str, start: str | None =
     """Writes the report in its published order as one pipe-separated file set and returns the ordered rows.
 
     The sort is a range-partitioned global sort, so part files follow each other
-    in order and no single task sorts the whole report.
+    in order and no single task sorts the whole report.  The report is built once.
     """
-    ordered = export_order(build_wide_report(spark, data_dir, start, end))
+    ordered = export_order(stored(build_wide_report(spark, data_dir, start, end), "report"))
     path = os.path.join(output_root(spark, output_dir), "exports", "wide_report_sorted")
     write_delimited(ordered, path)
     return ordered

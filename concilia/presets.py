@@ -170,6 +170,9 @@ SERIAL_EPOCH = "1899-12-30"
 HISTORY_START = "2016-01-01"
 CALENDAR_START = "2015-01-01"
 CALENDAR_END = "2026-12-31"
+# Range over which audits and publications can be dated (about 42,000 days).
+DATED_FROM = "1984-01-01"
+DATED_TO = "2100-12-31"
 
 # Fund codes left out of the warehouse side of the audit.
 WAREHOUSE_EXCLUDED_FUNDS = [1]

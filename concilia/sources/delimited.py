@@ -11,6 +11,7 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from concilia import presets
@@ -35,14 +36,32 @@ READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 def write_delimited(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
     """Writes ``df`` pipe-separated with a header at ``path``, replacing what was there.
 
-    With ``skip_empty`` an empty table writes nothing.  Returns whether it wrote.
+    With ``skip_empty`` an empty table writes nothing, and an output that an earlier run left at ``path`` is emptied.
+    Returns whether it wrote.
     """
     if skip_empty and df.isEmpty():
+        clear_output(df.sparkSession, path)
         return False
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return True
 
 
+def output_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, on any file system that Spark reads."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def clear_output(spark: SparkSession, path: str) -> None:
+    """Leaves an existing output without files, so rows of an earlier run are not taken for this one's.
+
+    An overwrite without rows into value folders leaves only Spark's success mark.
+    """
+    if output_exists(spark, path):
+        nothing = spark.range(0).select("id", F.col("id").alias("part"))
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").csv(path)
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a pipe-separated report back with a declared schema."""
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)

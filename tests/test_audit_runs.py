@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from conftest import duck
-from concilia.plans import audit, reconcile
+from concilia.plans import audit, gaps, reconcile, schedule
+from concilia.sources.delimited import write_delimited
 
 
 def _window_figures(data_dir: str, start: str, end: str) -> dict:
@@ -123,9 +126,68 @@ def test_a_rerun_replaces_the_days_outputs(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     audit.daily_reconciliation(spark, small_dir, "2024-01-17", out).collect()
     day = run_folder_path(out, "2024-01-17")
-    # An output left by an earlier run of the same day, made up for the test.
-    os.makedirs(os.path.join(day, "no_records_feed"))
+    # An output left by an earlier run of the same day and a file of another job, made up for the test.
+    for name in ("no_records_feed", "other_job"):
+        os.makedirs(os.path.join(day, name), exist_ok=True)
+        with open(os.path.join(day, name, "part-stale.csv"), "w", encoding="utf-8") as fh:
+            fh.write("stale")
     rows = audit.daily_reconciliation(spark, small_dir, "2024-01-17", out).collect()
     listed = {r.ruta for r in rows if r.ruta}
-    present = {os.path.join(day, d) for d in os.listdir(day) if os.path.isdir(os.path.join(day, d))}
-    assert present == listed | {os.path.join(day, "summary")}
+    filled = {os.path.join(day, d) for d in os.listdir(day) if any(f.startswith("part-") for f in os.listdir(os.path.join(day, d)))}
+    assert filled == listed | {os.path.join(day, "summary"), os.path.join(day, "other_job")}
+
+
+def test_a_failed_rerun_leaves_the_files(spark, small_dir, monkeypatch):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    before = sorted(audit.daily_reconciliation(spark, small_dir, "2024-01-17", out).collect())
+
+    def fail(*args):
+        raise RuntimeError("lost")
+    monkeypatch.setattr(audit, "surplus_report", fail)
+    with pytest.raises(RuntimeError):
+        audit.daily_reconciliation(spark, small_dir, "2024-01-17", out)
+    assert sorted(audit.read_summary(spark, "2024-01-17", out).collect()) == before
+
+
+def test_the_alert_needs_a_written_summary(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert audit.read_alert_decision(spark, "2024-01-17", out).count() == 0
+    audit.daily_reconciliation(spark, small_dir, "2024-01-17", out)
+    assert audit.read_alert_decision(spark, "2024-01-17", out).count() == 1
+
+
+def test_an_output_without_rows_is_emptied(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "a int, b string"
+    path = os.path.join(out, "rows")
+    assert write_delimited(spark.createDataFrame([(1, "x")], schema), path, skip_empty=True)
+    assert not write_delimited(spark.createDataFrame([], schema), path, skip_empty=True)
+    assert not [f for f in os.listdir(path) if f.startswith("part-")]
+    assert not write_delimited(spark.createDataFrame([], schema), os.path.join(out, "never"), skip_empty=True)
+    assert not os.path.exists(os.path.join(out, "never"))
+
+
+def test_summary_keeps_the_gap_file_of_the_same_window(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    gaps.date_gaps_observed(spark, small_dir, "2024-01-01", "2024-03-31", out).count()
+    files = {os.path.join(d, f) for d, _, names in os.walk(out) for f in names if f.endswith(".csv")}
+    audit.run_summary(spark, small_dir, "2024-01-01", "2024-03-31", out).count()
+    assert files and all(os.path.exists(f) for f in files)
+
+
+def test_audits_after_the_holiday_table_ends(spark, small_dir):
+    # 2027-01-11 is a holiday Monday by the statutory rules, so two business days before Tuesday is Thursday.
+    assert audit.plan_run(spark, small_dir, "2027-01-12") == ("daily", "2027-01-07", "2027-01-07")
+    feed = spark.sql("""SELECT DATE '2026-12-29' AS fecha_corte, 7L AS codigo_negocio, 1 AS tipo_entidad, 1 AS codigo_entidad,
+                        101 AS tipo_participacion, TIMESTAMP '2027-01-05 06:00:00' AS fecha_cargue""")
+    row = schedule.late_rows(feed, schedule.calendar(spark, small_dir)).first()
+    assert str(row.fecha_auditoria) == "2026-12-31" and row.retraso_habil == 2
+
+
+def test_a_full_audit_reads_the_raw_feed_once(spark, small_dir):
+    _, feed = audit.read_sides(spark, small_dir, "2023-01-01", "2024-12-31", by_year=True)
+    plan = feed._jdf.queryExecution().toString()
+    assert "feed_f523" not in plan and "PartitionFilters: [isnotnull(anho" in plan
+    stored_feed = audit.typed_by_year(spark, small_dir)
+    direct = audit.read_sides(spark, small_dir, "2024-01-10", "2024-01-12", by_year=False)[1]
+    assert audit.read_sides(spark, small_dir, "2024-01-10", "2024-01-12", by_year=False, feed=stored_feed)[1].exceptAll(direct).count() == 0
