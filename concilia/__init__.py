@@ -12,4 +12,4 @@ Column); nothing collects table data to the driver.  ``concilia.plans`` holds
 the end-to-end jobs, each taking ``(spark, data_dir, ...)``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -14,8 +14,10 @@ twice nor lost across stops.
   current table is the latest row of each key.  Late records for old cut-off
   dates simply update old keys: the aggregation keeps no watermark because a key
   can change at any time.
-* Reconciliation joins each batch's changed feed counts with the (static)
-  warehouse counts and upserts the verdicts the same way.
+* Every FOLD_EVERY batches the changelog is folded into a snapshot of the current
+  table, so a read covers the newest snapshot and the batches after it.
+* Reconciliation keeps only feed counts; the warehouse is counted when the verdicts
+  are read, so they are right after the warehouse has grown.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,10 +34,13 @@ from concilia.functions.dates import record_key
 from concilia.plans.reconcile import label_counts, warehouse_side
 from concilia.plans.schedule import calendar, late_rows
 from concilia.session import output_root
+from concilia.sources.delimited import output_exists
 from concilia.sources.feed import quarantined_feed, typed_feed
 from concilia.sources.tables import FEED_RAW_SCHEMA
 
 BATCH_COLUMN = "lote"
+#: Batches between two snapshots of a changelog.
+FOLD_EVERY = 20
 
 
 def feed_source(data_dir: str) -> str:
@@ -75,11 +79,37 @@ def _upsert_by_batch(table: str):
     return write
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def newest_snapshot(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """Last batch covered by the newest complete snapshot of a changelog, and its folder; (-1, None) without one."""
+    root = f"{table}_snapshots"
+    if not output_exists(spark, root):
+        return -1, None
+    location = spark._jvm.org.apache.hadoop.fs.Path(root)
+    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(location)
+    batches = sorted((int(f.getPath().getName()) for f in found), reverse=True)
+    return next(((b, f"{root}/{b}") for b in batches if output_exists(spark, f"{root}/{b}/_SUCCESS")), (-1, None))
+
+
+def read_changelog(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot and all later batches."""
+    upto, snapshot = newest_snapshot(spark, table)
+    log = spark.read.schema(schema).parquet(table) if output_exists(spark, table) else spark.createDataFrame([], schema)
+    log = log.where(F.col(BATCH_COLUMN) > upto)
+    return log if snapshot is None else log.unionByName(spark.read.schema(schema).parquet(snapshot))
+
+
+def fold_changelog(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], every: int = FOLD_EVERY) -> None:
+    """Writes a snapshot of the current table once ``every`` batches have come since the last one.
+
+    A snapshot counts from its success mark on; one that was cut short is written again.
+    """
+    log = read_changelog(spark, table, schema)
+    last = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    upto, _ = newest_snapshot(spark, table)
+    if last is not None and last - upto >= every:
+        values = [f.name for f in schema.fields if f.name not in (*keys, BATCH_COLUMN)]
+        latest = latest_per_key(log, keys, values).withColumn(BATCH_COLUMN, F.lit(last).cast("int"))
+        latest.write.mode("overwrite").parquet(f"{table}_snapshots/{last}")
 
 
 def latest_per_key(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -125,6 +155,9 @@ COUNTS_SCHEMA = T.StructType([
     T.StructField("cantidad", T.LongType()), T.StructField(BATCH_COLUMN, T.IntegerType())])
 
 
+COUNT_KEYS = ["fecha_corte", "codigo_negocio"]
+
+
 def start_counts(spark: SparkSession, source: str, folder: str):
     """Starts the per-key count stream; returns (changelog path, query)."""
     typed = typed_feed(read_feed_stream(spark, source))
@@ -138,32 +171,28 @@ def start_counts(spark: SparkSession, source: str, folder: str):
 
 def current_counts(spark: SparkSession, table: str) -> DataFrame:
     """The current count of every key in the count changelog."""
-    log = _read_or_empty(spark, table, COUNTS_SCHEMA)
-    latest = latest_per_key(log, ["fecha_corte", "codigo_negocio"], ["cantidad"])
+    latest = latest_per_key(read_changelog(spark, table, COUNTS_SCHEMA), COUNT_KEYS, ["cantidad"])
     return latest.select(record_key("fecha_corte", "codigo_negocio").alias("key"), "fecha_corte", "codigo_negocio",
                          "cantidad")
 
 
+def run_counts(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Counts what has arrived since the last start and returns every key's current count."""
+    table, q = start_counts(spark, source, folder)
+    _run(q)
+    fold_changelog(spark, table, COUNTS_SCHEMA, COUNT_KEYS)
+    return current_counts(spark, table)
+
+
 def feed_stream_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                        source: str | None = None) -> DataFrame:
     """Keeps per (cut-off date, fund) feed counts up to date; returns them once all records have arrived."""
     source = source or feed_source(data_dir)
-    table, q = start_counts(spark, source, stream_folder(spark, "feed_counts", source, output_dir))
-    _run(q)
-    return current_counts(spark, table)
+    return run_counts(spark, source, stream_folder(spark, "feed_counts", source, output_dir))
 
 
 # --- reconciliation ----------------------------------------------------------------------------
 
-VERDICT_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("fecha_corte", T.DateType()),
-    T.StructField("codigo_negocio", T.LongType()), T.StructField("cantidad_teradata", T.LongType()),
-    T.StructField("cantidad_datos_abiertos", T.LongType()), T.StructField("diferencia", T.LongType()),
-    T.StructField("bool", T.IntegerType()), T.StructField("validacion", T.StringType()),
-    T.StructField("observacion", T.StringType()), T.StructField(BATCH_COLUMN, T.IntegerType())])
-
-VERDICT_COLUMNS = [f.name for f in VERDICT_SCHEMA.fields if f.name != BATCH_COLUMN]
-
 
 def warehouse_counts(warehouse: DataFrame) -> DataFrame:
     """Static warehouse rows per (cut-off date, fund)."""
@@ -171,43 +200,18 @@ def warehouse_counts(warehouse: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_left")))
 
 
-def start_reconcile(spark: SparkSession, source: str, folder: str, w_counts_path: str):
-    """Starts the stream that upserts each changed key's counts and verdict; returns (changelog, query)."""
-    typed = typed_feed(read_feed_stream(spark, source))
-    counts = typed.groupBy("fecha_corte", "codigo_negocio").agg(F.count(F.lit(1)).alias("n_right"))
-    table = os.path.join(folder, "verdicts")
-    upsert = _upsert_by_batch(table)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        w = spark.read.parquet(w_counts_path)
-        joined = batch.join(w, ["fecha_corte", "codigo_negocio"], "left").fillna(0, ["n_left"])
-        upsert(label_counts(joined), batch_id)
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", os.path.join(folder, "_checkpoints", "verdicts"))
-         .trigger(availableNow=True).start())
-    return table, q
-
-
-def current_verdicts(spark: SparkSession, table: str, w_counts: DataFrame) -> DataFrame:
-    """Every key's current verdict: upserted keys from the changelog, warehouse-only keys with no feed rows."""
-    log = _read_or_empty(spark, table, VERDICT_SCHEMA)
-    keys = ["fecha_corte", "codigo_negocio"]
-    latest = latest_per_key(log, keys, [c for c in VERDICT_COLUMNS if c not in keys])
-    untouched = w_counts.join(latest.select(*keys), keys, "left_anti").withColumn("n_right", F.lit(0).cast("long"))
-    return latest.select(*VERDICT_COLUMNS).unionByName(label_counts(untouched).select(*VERDICT_COLUMNS))
+def current_verdicts(feed_counts: DataFrame, w_counts: DataFrame) -> DataFrame:
+    """Every key's verdict from the feed's current counts and the warehouse's."""
+    both = w_counts.join(feed_counts.select(*COUNT_KEYS, F.col("cantidad").alias("n_right")), COUNT_KEYS, "full")
+    return label_counts(both.fillna(0, ["n_left", "n_right"]))
 
 
 def feed_stream_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                           source: str | None = None) -> DataFrame:
     """Reconciles the published feed against the warehouse continuously; returns every key's final verdict."""
     source = source or feed_source(data_dir)
-    folder = stream_folder(spark, "feed_reconcile", source, output_dir)
-    w_counts_path = os.path.join(folder, "warehouse_counts")
-    warehouse_counts(warehouse_side(spark, data_dir)).write.mode("overwrite").parquet(w_counts_path)
-    table, q = start_reconcile(spark, source, folder, w_counts_path)
-    _run(q)
-    return current_verdicts(spark, table, spark.read.parquet(w_counts_path))
+    feed_counts = run_counts(spark, source, stream_folder(spark, "feed_reconcile", source, output_dir))
+    return current_verdicts(feed_counts, warehouse_counts(warehouse_side(spark, data_dir)))
 
 
 # --- late rows ---------------------------------------------------------------------------------
