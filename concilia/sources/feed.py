@@ -22,7 +22,7 @@ TYPED_FEED_COLUMNS = [
 ]
 
 
-def _parsed() -> dict[str, Column]:
+def parsed_fields() -> dict[str, Column]:
     """Typed value of every raw feed field (null where the text does not parse)."""
     out: dict[str, Column] = {"fecha_corte": parse_cutoff_date("fecha_corte")}
     for f in presets.FEED_INT_FIELDS:
@@ -39,7 +39,7 @@ def _parsed() -> dict[str, Column]:
 
 def rejection_reason(parsed: dict[str, Column] | None = None) -> Column:
     """Name of the first raw field that fails validation, or null when the record is valid."""
-    parsed = parsed or _parsed()
+    parsed = parsed or parsed_fields()
     required = {"fecha_corte", "codigo_negocio"}
     checks = []
     for f in presets.FEED_FIELDS:
@@ -58,7 +58,7 @@ def _expressions(raw: DataFrame) -> dict:
     """
     key = raw.sparkSession.sparkContext.applicationId
     if key not in _CACHE:
-        parsed = _parsed()
+        parsed = parsed_fields()
         reason = rejection_reason(parsed)
         typed = [(F.col(f) if f in presets.FEED_TEXT_FIELDS else F.when(F.col(f).isNotNull(), parsed[f])).alias(f)
                  for f in presets.FEED_FIELDS]

@@ -10,9 +10,7 @@ pieces bounds the load put on the server.  A failed request fails the task
 feed.  Every field is returned as text, as published; JSON null or an absent
 field is null.
 
-Pages saved earlier from the API (one JSON array per page, stored as
-``<pages>/<start>_<end>/<offset>.json``) can be replayed with the ``pages``
-option instead of ``url``.
+Pages saved earlier from the API are read with ``read_saved_pages``.
 
 Usage::
 
@@ -24,19 +22,23 @@ Usage::
 from __future__ import annotations
 
 import json
-import os
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from concilia import presets
 from concilia.operators.calendar import year_periods
+from concilia.sources.tables import FEED_RAW_SCHEMA
 
 Page = list[dict]
 Fetcher = Callable[[str, str, int, int], Page]
 
+#: Records per page: a worker decodes one page at a time, about a kilobyte per record.
+PAGE_SIZE = 50_000
+
 
 def where_clause(start: str, end: str, date_field: str = "fecha_corte") -> str:
     """The API filter of a piece: the whole first and last day included."""
@@ -53,15 +55,13 @@ def http_fetcher(url: str, order: str, timeout: float = 300.0) -> Fetcher:
     return fetch
 
 
-def saved_pages_fetcher(folder: str) -> Fetcher:
-    """Replays pages saved from the API; a page that was never saved is the end of the feed."""
-    def fetch(start: str, end: str, limit: int, offset: int) -> Page:
-        path = os.path.join(folder, f"{start}_{end}", f"{offset}.json")
-        if not os.path.exists(path):
-            return []
-        with open(path, encoding="utf-8") as fh:
-            return json.load(fh)
-    return fetch
+def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records of pages saved from the API (JSON arrays in files anywhere below ``folder``), as text fields.
+
+    A page that is not valid JSON fails the read.
+    """
+    return (spark.read.schema(FEED_RAW_SCHEMA).options(multiLine="true", recursiveFileLookup="true", mode="FAILFAST")
+            .json(folder))
 
 
 def _text(v) -> str | None:
@@ -77,27 +77,23 @@ class YearPiece(InputPartition):
 
 
 class PagedFeedReader(DataSourceReader):
-    def __init__(self, options: dict, fields: list[str]):
+    """Reads each calendar year page by page until an empty page; ``fetch`` replaces the HTTP call."""
+
+    def __init__(self, options: dict, fields: list[str], fetch: Fetcher | None = None):
+        missing = {"url", "start", "end"} - set(options)
+        if missing:
+            raise ValueError(f"paged_feed needs the options {sorted(missing)}")
         self.fields = fields
-        self.url = options.get("url")
-        self.pages = options.get("pages")
-        self.start = options.get("start", presets.HISTORY_START)
-        self.end = options.get("end", "2025-12-31")
-        self.page_size = int(options.get("pagesize", options.get("pageSize", 10_000_000)))
-        self.order = options.get("order", ":id")
-        if not (self.url or self.pages):
-            raise ValueError("paged_feed needs the 'url' option (or 'pages' to replay saved pages)")
+        self.start, self.end = options["start"], options["end"]
+        self.page_size = int(options.get("pagesize", options.get("pageSize", PAGE_SIZE)))
+        self.fetch = fetch or http_fetcher(options["url"], options.get("order", ":id"))
 
     def partitions(self) -> list[YearPiece]:
         return [YearPiece(lo, hi) for lo, hi in year_periods(self.start, self.end)]
 
     def read(self, partition: YearPiece) -> Iterator[tuple]:
-        fetch = saved_pages_fetcher(self.pages) if self.pages else http_fetcher(self.url, self.order)
         offset = 0
-        while True:
-            page = fetch(partition.start, partition.end, self.page_size, offset)
-            if not page:
-                return
+        while page := self.fetch(partition.start, partition.end, self.page_size, offset):
             for record in page:
                 yield tuple(_text(record.get(f)) for f in self.fields)
             offset += len(page)

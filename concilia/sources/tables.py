@@ -40,6 +40,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "ejecuciones": T.StructType([
         T.StructField("run_id", T.LongType()), T.StructField("run_ts", T.TimestampNTZType()),
         T.StructField("reporte", T.StringType())]),
+    "resumenes": T.StructType([
+        T.StructField("run_id", T.LongType()), T.StructField("llaves_con_diferencia", T.LongType()),
+        T.StructField("faltan_en_bodega", T.LongType()), T.StructField("faltan_en_feed", T.LongType())]),
 }
 
 FEED_RAW_SCHEMA = SCHEMAS["feed_f523"]
