@@ -84,8 +84,8 @@ def assign_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFra
     """Adds ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard) to documents with ``node`` and ``link``.
 
     ``node`` tells the rows apart; rows with the same ``link`` belong together, and a null link ties to nothing.
-    A set of linked rows larger than a shard's quota is spread over as few shards as have room.  Shards differ by at
-    most one row.  An empty table gives an empty result.
+    A set of linked rows larger than a shard's quota is spread over several shards, wherever there was room for it.
+    Shards differ by at most one row.  An empty table gives an empty result.
     """
     groups = docs.where("link is not null").groupBy("link").count().where("count > 1").select("link")
     links = stored(docs.join(groups, "link").select("node", "link"), "links")
