@@ -34,6 +34,9 @@ HUBS = 4
 #: Another turn with other such members follows while at least one in this many comparisons finds a link.
 WORTHWHILE = 10
 PARTNERS_PER_TASK_GROUP = 256
+#: A shingle shared by more sets than this makes them a crowd, which is compared in blocks instead of pair by pair.
+CROWD = 32
+BLOCK_SETS = 500
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -155,6 +158,37 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_batches(ordered, _compare, "a long, b long")
 
 
+def _links_between(group: pa.Table) -> pa.Table:
+    """Links that join the sets of two blocks, or of one with itself; one for each two parts that they connect."""
+    ids, low = np.asarray(group.column("set_id")), np.asarray(group.column("block")) == group.column("low")[0].as_py()
+    sets: list[np.ndarray] = []
+    for _, _, values, bounds in _sets(group.column("text")):
+        sets += np.split(values, bounds[1:-1])
+    left = np.flatnonzero(low)
+    right = left if low.all() else np.flatnonzero(~low)
+    sizes, joined = np.array([len(sets[j]) for j in right]), np.concatenate([sets[j] for j in right])
+    starts, part, found = np.cumsum(sizes) - sizes, np.arange(len(ids)), []
+    for i in left:
+        own = sets[i]
+        shared = np.add.reduceat(own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined, starts, dtype=np.int64)
+        for j in right[SHARED * shared >= WHOLE * (len(own) + sizes - shared)]:
+            if part[i] != part[j]:
+                part[part == part[j]] = part[i]
+                found.append((ids[i], ids[j]))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def links_in_crowds(crowds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that connect the similar sets (``node``) of each crowd (``root``), compared in blocks of bounded size."""
+    blocks = crowds.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    placed = crowds.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least(other, "block").alias("low"), F.greatest(other, "block").alias("high")))
+    rows = (placed.join(texts, placed.node == texts.set_id).select("root", "set_id", "text", "block", F.explode(meets).alias("meet"))
+            .select("root", "meet.low", "meet.high", "block", "set_id", "text"))
+    return rows.groupBy("root", "low", "high").applyInArrow(_links_between, "a long, b long")
+
+
 def linked_groups(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """``set_id`` and ``root`` (smallest set_id reachable over links) of all sets that link with another one.
 
@@ -177,6 +211,12 @@ def linked_groups(shared: DataFrame, texts: DataFrame) -> DataFrame:
         left, turn = stored(grouped.join(several, "shingle"), "between"), turn + 1
         if found.count() * WORTHWHILE < pairs.count() or left.isEmpty():
             break
+    size = Window.partitionBy("shingle")
+    left = left.withColumn("size", F.count("*").over(size)).withColumn("first", F.min("set_id").over(size))
+    crowded = left.where(F.col("size") > CROWD).select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    links = links.unionByName(links_in_crowds(connected_components(crowded), texts))
+    # Pairs that meet in any crowded list are settled; the others share short lists only.
+    left = stored(left.where(F.col("size") <= CROWD).drop("size", "first"), "short")
     right = left.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "need", "in_group")])
     between = (left.join(right, "shingle")
                .where((F.col("set_id") < F.col("set_id_b")) & (F.col("in_group") != F.col("in_group_b"))
