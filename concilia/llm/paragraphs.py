@@ -3,6 +3,10 @@
 Every paragraph gets MinHash values of its word shingles, cut into bands.  The number of bands follows from the wanted
 recall at the similarity threshold.  Paragraphs that collide in a band are compared exactly, and those that link form
 groups; all but a group's first paragraph can go.
+
+Passages that cross line breaks, or stand inside longer lines, are found as runs of words that recur exactly.  Every
+run of LEAST_WORDS words is named after the smallest hash of the shorter runs inside it, so equal runs have equal names
+and neighbours share theirs.  Only runs whose name recurs are compared.
 """
 
 from __future__ import annotations
@@ -19,10 +23,13 @@ from pyspark.sql import functions as F
 from concilia.llm.frames import keyed, map_batches, read_corpus
 from concilia.llm.ngram_join import SHARED, WHOLE, WIDTH, linked_groups
 from concilia.llm.shingles import distinct_per_text, mix, powers, shingle_hashes, word_hashes
+from concilia.llm.substring_dedup import Rolling, sliding_minimum
 from concilia.session import stored
 
 #: Shorter paragraphs recur by chance or as headings and are left alone.
 LEAST_WORDS = 20
+#: Words of the runs that name a longer one.
+NAME_WORDS = 11
 RECALL = 0.999
 BAND_ROWS = 4
 
@@ -46,7 +53,11 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = powers(0xD1342543DE82EF95, bands * BAND_ROWS + 1)[1:]
     for batch in batches:
         lines, owner, number = split_paragraphs(batch.column("text"))
-        for first, _, words, bounds in word_hashes(lines):
+        text_start, before = np.zeros(len(batch), np.int64), 0
+        for first, last, words, bounds in word_hashes(lines):
+            begins, opens = before + bounds[:-1], number[first:last] == 0
+            text_start[owner[first:last][opens]] = begins[opens]
+            before += len(words)
             long = np.flatnonzero(np.diff(bounds) >= LEAST_WORDS)
             if not len(long):
                 continue
@@ -62,10 +73,11 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys[:, band] = key
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_key").take(pa.array(owner[first + long])), pa.array(number[first + long].astype(np.int32)),
+                 pa.array(begins[long] - text_start[owner[first + long]]),
                  pa.array(np.diff(bounds)[long].astype(np.int64)), pa.array(sizes[long].astype(np.int64)),
                  pa.array(mix(sums[starts[1:]] - sums[starts[:-1]] + sizes[long].astype(np.uint64)).view(np.int64)),
                  pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), bands).cast(pa.list_(pa.int64()))],
-                ["_key", "paragraph", "n_words", "n", "set_id", "bands"])
+                ["_key", "paragraph", "first_word", "n_words", "n", "set_id", "bands"])
 
 
 def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,14 +90,105 @@ def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["set_id", "text"])
 
 
+def _runs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word, text, hash and name of every run of LEAST_WORDS words inside a text."""
+    if len(words) < LEAST_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    text, rolling = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), Rolling(words)
+    at = np.flatnonzero(text[: len(text) - LEAST_WORDS + 1] == text[LEAST_WORDS - 1 :])
+    names = sliding_minimum(rolling.all(NAME_WORDS), LEAST_WORDS - NAME_WORDS + 1)
+    return at, text[at], rolling.all(LEAST_WORDS)[at].view(np.int64), names[at].view(np.int64)
+
+
+def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The names of each text's runs, once for neighbours that share theirs."""
+    for batch in batches:
+        for first, _, words, bounds in word_hashes(batch.column("text")):
+            _, text, _, names = _runs(words, bounds)
+            new = np.ones(len(names), dtype=bool)
+            new[1:] = (names[1:] != names[:-1]) | (text[1:] != text[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(names[new]), batch.column("_key").take(pa.array(first + text[new]))], ["name", "_key"])
+
+
+def _named_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs with a name in ``names``, but for those inside the paragraphs in ``copies``."""
+    for batch in batches:
+        lines, owner, number = split_paragraphs(batch.column("text"))
+        line = np.repeat(np.arange(len(lines)), np.concatenate([np.diff(bounds) for _, _, _, bounds in word_hashes(lines)] or [np.zeros(0, np.int64)]))
+        copied, before = np.zeros(len(lines), dtype=bool), 0
+        copies = batch.column("copies")
+        copied[np.searchsorted(owner, np.asarray(pc.list_parent_indices(copies))) + np.asarray(copies.flatten())] = True
+        wanted, of_text = np.asarray(batch.column("names").flatten()), np.asarray(pc.list_parent_indices(batch.column("names")))
+        for first, last, words, bounds in word_hashes(batch.column("text")):
+            at, text, hashes, names = _runs(words, bounds)
+            # A name that recurs does so in every text that has it.
+            kept = np.isin(names, wanted[(of_text >= first) & (of_text < last)])
+            start, end = line[before + at], line[before + at + LEAST_WORDS - 1]
+            kept &= ~(copied[start] & (start == end))
+            before += len(words)
+            own = pa.array(first + text[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[kept]), batch.column("doc_id").take(own), batch.column("_key").take(own), pa.array((at - bounds[text])[kept]),
+                 pa.array(number[start[kept]].astype(np.int32))], ["run", "doc_id", "_key", "at", "paragraph"])
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins neighbouring runs of a text whose first occurrences are neighbours too."""
+    for batch in batches:
+        runs = batch.column("runs")
+        text = np.asarray(pc.list_parent_indices(runs))
+        at, paragraph, source, source_at = (np.asarray(runs.flatten().field(k)) for k in range(4))
+        order = np.lexsort((at, text))
+        text, at, paragraph, source, source_at = (x[order] for x in (text, at, paragraph, source, source_at))
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (at[1:] != at[:-1] + 1) | (source[1:] != source[:-1]) | (source_at[1:] != source_at[:-1] + 1)
+        starts = np.flatnonzero(new)
+        sizes = np.diff(np.concatenate((starts, [len(at)]))) + LEAST_WORDS - 1
+        yield pa.RecordBatch.from_arrays([batch.column("_key").take(pa.array(text[starts])), *map(pa.array, (paragraph[starts], at[starts], sizes, source[starts], source_at[starts]))],
+                                         ["_key", "paragraph", "first_word", "n_words", "source", "source_at"])
+
+
+def repeated_passages(rows: DataFrame, copies: DataFrame, lines: DataFrame) -> DataFrame:
+    """Recurring runs of at least LEAST_WORDS words wherever they stand, as far as ``lines`` does not cover them.
+
+    ``copies`` names paragraphs of which an equal one is looked at elsewhere.  A passage is left out if fewer than
+    LEAST_WORDS of its words lie outside the paragraphs in ``lines``.
+    """
+    names = stored(map_batches(rows.select("_key", "text"), _names, "name long, _key long"), "names")
+    recurring = names.groupBy("name").count().where("count > 1")
+    wanted = names.join(recurring, "name", "left_semi").groupBy("_key").agg(F.collect_set("name").alias("names"))
+    copied = copies.groupBy("_key").agg(F.collect_set("paragraph").alias("copies"))
+    texts = rows.join(wanted.join(copied, "_key", "left"), "_key").select("_key", "doc_id", "text", "names", F.coalesce("copies", F.array().cast("array<int>")).alias("copies"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    runs = stored(map_batches(texts, _named_runs, f"run long, doc_id {kind}, _key long, at long, paragraph int"), "runs")
+    firsts = (runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key", "at")).alias("first")).where("n > 1")
+              .select("run", F.col("first._key").alias("source"), F.col("first.at").alias("source_at")))
+    met = runs.join(firsts, "run").groupBy("_key").agg(F.collect_set(F.struct("at", "paragraph", "source", "source_at")).alias("runs"))
+    found = stored(map_batches(met, _passages, "_key long, paragraph int, first_word long, n_words long, source long, source_at long"), "passages")
+    # The first occurrences of a passage's runs are neighbours, so one passage of the source holds them all.
+    kept = found.where("_key = source and first_word = source_at").select("source", F.col("first_word").alias("start"), (F.col("first_word") + F.col("n_words")).alias("end"))
+    covered = lines.groupBy("_key").agg(F.collect_set(F.struct("first_word", "n_words")).alias("lines"))
+    inside = F.aggregate(F.coalesce("lines", F.array().cast("array<struct<first_word:long,n_words:long>>")), F.lit(0).cast("long"), lambda total, x: total + F.greatest(
+        F.lit(0), F.least(x.first_word + x.n_words, F.col("first_word") + F.col("n_words")) - F.greatest(x.first_word, F.col("first_word"))))
+    ids = rows.select("_key", "doc_id")
+    return (found.join(covered, "_key", "left").where(F.col("n_words") - inside >= LEAST_WORDS).drop("lines")
+            .join(kept, "source").where("source_at >= start and source_at < end").join(ids, "_key")
+            .join(ids.distinct().select(F.col("_key").alias("source"), F.col("doc_id").alias("group_doc")), "source")
+            .select("doc_id", "paragraph", "n_words", F.xxhash64("source", "start").alias("group_id"), "group_doc",
+                    ((F.col("_key") != F.col("source")) | (F.col("first_word") != F.col("source_at"))).alias("removed"), "first_word"))
+
+
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """One row per paragraph that has a near copy elsewhere: where it is, its group, and whether it can go.
+    """One row per paragraph or passage that recurs elsewhere: where it is, its group, and whether it can go.
 
-    ``group_doc`` is the smallest doc_id of the group; the group's first paragraph, by doc_id (null last) and place,
-    stays.  Paragraphs are lines of at least LEAST_WORDS words; null texts have none.  Repeated rows are copies too.
+    ``group_doc`` is the smallest doc_id of the group; the group's first member, by doc_id (null last) and place,
+    stays.  Paragraphs are lines of at least LEAST_WORDS words and may recur with small changes.  Passages are runs of
+    at least LEAST_WORDS words that recur exactly across line breaks or inside longer lines; ``paragraph`` is the line
+    they start in.  ``first_word`` counts the words of the text from 0.  Null texts have none.  Repeated rows are copies
+    too.
     """
     rows = keyed(docs.select("doc_id", "text"))
-    found = stored(map_batches(rows.select("_key", "text"), _profiles, "_key long, paragraph int, n_words long, n long, set_id long, bands array<long>"), "paragraphs")
+    found = stored(map_batches(rows.select("_key", "text"), _profiles, "_key long, paragraph int, first_word long, n_words long, n long, set_id long, bands array<long>"), "paragraphs")
     # Equal paragraphs meet here; from now on each distinct one counts once.
     sets = stored(found.groupBy("set_id").agg(F.min(F.struct("_key", "paragraph")).alias("first"), F.first("n").alias("n"),
                                               F.first("bands").alias("bands"), F.count("*").alias("copies")), "distinct")
@@ -99,11 +202,14 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     groups = linked_groups(shared, texts)
     named = (sets.join(groups, "set_id", "left").where("root is not null or copies > 1")
              .select("set_id", F.coalesce("root", "set_id").alias("group_id")))
-    places = found.select("_key", "paragraph", "n_words", "set_id").join(named, "set_id").join(rows.select("_key", "doc_id").distinct(), "_key")
+    places = found.select("_key", "paragraph", "first_word", "n_words", "set_id").join(named, "set_id").join(rows.select("_key", "doc_id").distinct(), "_key")
     first = places.groupBy("group_id").agg(F.min("doc_id").alias("group_doc"),
-                                           F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "paragraph", "_key")).alias("kept"))
-    own = F.struct(F.col("doc_id").isNull(), "doc_id", "paragraph", "_key")
-    return places.join(first, "group_id").select("doc_id", "paragraph", "n_words", "group_id", "group_doc", (own > F.col("kept")).alias("removed"))
+                                           F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key", "paragraph")).alias("kept"))
+    own = F.struct(F.col("doc_id").isNull(), "doc_id", "_key", "paragraph")
+    lines = stored(places.join(first, "group_id").select("_key", "doc_id", "paragraph", "n_words", "group_id", "group_doc", (own > F.col("kept")).alias("removed"), "first_word"), "lines")
+    equal = sets.where("copies > 1").select("set_id", "first")
+    copies = found.select("_key", "paragraph", "set_id").join(equal, "set_id").where(F.struct("_key", "paragraph") != F.col("first")).select("_key", "paragraph")
+    return lines.drop("_key").unionByName(repeated_passages(rows, copies, lines))
 
 
 def document_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,23 @@ def test_near_copies_are_grouped_and_the_first_stays(spark):
 
 def test_bands_reach_the_recall():
     assert (1 - 0.8**4) ** paragraphs.band_count() <= 0.001
+
+
+def _words(draw, n):
+    return [f"{draw.choice('abcdefgh')}{draw.randrange(5000)}" for _ in range(n)]
+
+
+def _broken(text, n):
+    return "\n".join(" ".join(text[i : i + n]) for i in range(0, len(text), n))
+
+
+def _found(spark, rows):
+    got = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return sorted((r.doc_id, r.paragraph, r.first_word, r.n_words, r.group_doc, r.removed) for r in got)
+
+
+def test_passages_of_short_lines_are_found(spark):
+    draw = random.Random(3)
+    verse = _words(draw, 160)
+    rows = [(1, _broken(_words(draw, 30) + verse, 9)), (2, _broken(verse + _words(draw, 7), 16)), (3, _broken(_words(draw, 200), 10))]
+    assert _found(spark, rows) == [(1, 3, 30, 160, 1, False), (2, 0, 0, 160, 1, True)]
