@@ -50,3 +50,12 @@ def test_passages_of_short_lines_are_found(spark):
     verse = _words(draw, 160)
     rows = [(1, _broken(_words(draw, 30) + verse, 9)), (2, _broken(verse + _words(draw, 7), 16)), (3, _broken(_words(draw, 200), 10))]
     assert _found(spark, rows) == [(1, 3, 30, 160, 1, False), (2, 0, 0, 160, 1, True)]
+
+
+def test_passages_inside_and_across_longer_lines_are_found(spark):
+    draw = random.Random(4)
+    inner, least = _words(draw, 55), _words(draw, 20)
+    rows = [(3, " ".join(_words(draw, 40) + inner + _words(draw, 23)) + "\n" + " ".join(_words(draw, 7))), (4, " ".join(_words(draw, 300) + inner + _words(draw, 400))),
+            (5, " ".join(_words(draw, 60) + least + _words(draw, 60))), (6, _broken(_words(draw, 35) + least + _words(draw, 31), 8)),
+            (8, _broken(_words(draw, 10) + least[:19] + _words(draw, 10), 8))]
+    assert _found(spark, rows) == [(3, 0, 40, 55, 3, False), (4, 0, 300, 55, 3, True), (5, 0, 60, 20, 5, False), (6, 4, 35, 20, 5, True)]
