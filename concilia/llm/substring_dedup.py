@@ -117,19 +117,36 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["name", "text_key", "n_bytes", "first", "windows", "bytes"])
 
 
+def _window_hashes(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each block of stretches: first one, last one + 1, hashes of all their windows, and each window's place in its stretch."""
+    joined = b"".join(batch.column("bytes").to_pylist())
+    sizes = np.asarray(batch.column("windows"))
+    starts = np.concatenate(([0], np.cumsum(sizes + LENGTH - 1)))
+    for a, b in blocks(starts, BLOCK_BYTES):
+        all_windows = Rolling(np.frombuffer(joined, np.uint8)[starts[a] : starts[b]]).all(LENGTH)
+        place = np.arange(sizes[a:b].sum()) - np.repeat(np.cumsum(sizes[a:b]) - sizes[a:b], sizes[a:b])
+        yield a, b, all_windows[np.repeat(starts[a:b] - starts[a], sizes[a:b]) + place], place
+
+
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the open stretches as a row of its own."""
+    for batch in _contexts(batches):
+        sizes = np.asarray(batch.column("windows"))
+        for a, b, hashes, place in _window_hashes(batch):
+            own = np.repeat(np.arange(a, b), sizes[a:b])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), batch.column("text_key").take(pa.array(own)), batch.column("n_bytes").take(pa.array(own)),
+                 pa.array(np.asarray(batch.column("first"))[own] + place), pa.array(np.ones(len(own), np.int64))],
+                ["window", "text_key", "n_bytes", "first", "windows"])
+
+
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compares the single windows of all open stretches of this task's names."""
     places, hashes, counts = [], [], []
     for batch in batches:
         places.append(np.stack([np.asarray(batch.column(c)) for c in ("text_key", "n_bytes", "first")], axis=1))
-        joined = b"".join(batch.column("bytes").to_pylist())
-        sizes = np.asarray(batch.column("windows"))
-        starts = np.concatenate(([0], np.cumsum(sizes + LENGTH - 1)))
-        for a, b in blocks(starts, BLOCK_BYTES):
-            all_windows = Rolling(np.frombuffer(joined, np.uint8)[starts[a] : starts[b]]).all(LENGTH)
-            own = np.repeat(starts[a:b] - starts[a], sizes[a:b]) + np.arange(sizes[a:b].sum()) - np.repeat(np.cumsum(sizes[a:b]) - sizes[a:b], sizes[a:b])
-            hashes.append(all_windows[own])
-        counts.append(sizes)
+        hashes += [own for _, _, own, _ in _window_hashes(batch)]
+        counts.append(np.asarray(batch.column("windows")))
     if not places:
         return
     places, hashes, counts = np.concatenate(places), np.concatenate(hashes), np.concatenate(counts)
@@ -186,12 +203,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     met = stored(met.select("name", "text_key", "n_bytes", "first", "windows", "alike", "number", (F.col("alike") < F.col("all")).alias("open")), "met")
     place = ["text_key", "n_bytes", "first", "windows"]
 
-    to_settle = stored(met.where("open and number = 1").groupBy("text_key", "n_bytes")
-                       .agg(F.collect_list(F.struct("name", "first", "windows")).alias("stretches")), "open")
-    texts = long.join(to_settle, ["text_key", "n_bytes"]).dropDuplicates(["text_key", "n_bytes"]).select("text_key", "text", "stretches")
-    tasks = max(1, -(-met.where("open and number = 1").count() // STRETCHES_PER_TASK))
-    contexts = map_batches(texts, _contexts, "name long, text_key long, n_bytes long, first long, windows long, bytes binary")
-    settled = map_batches(contexts.repartition(tasks, "name"), _settle, "text_key long, n_bytes long, first long, windows long")
+    def texts_under(stretches: DataFrame, name: str) -> DataFrame:
+        own = stored(stretches.groupBy("text_key", "n_bytes").agg(F.collect_list(F.struct("name", "first", "windows")).alias("stretches")), name)
+        return long.join(own, ["text_key", "n_bytes"]).dropDuplicates(["text_key", "n_bytes"]).select("text_key", "text", "stretches")
+
+    unsettled = met.where("open and number = 1")
+    # One task could not hold all stretches of a crowded name: their windows are counted one by one.
+    crowded = [r.name for r in unsettled.groupBy("name").count().where(F.col("count") > STRETCHES_PER_TASK).select("name").collect()]
+    few = unsettled.where(~F.col("name").isin(crowded)) if crowded else unsettled
+    tasks = max(1, -(-few.count() // STRETCHES_PER_TASK))
+    contexts = map_batches(texts_under(few, "open"), _contexts, "name long, text_key long, n_bytes long, first long, windows long, bytes binary")
+    settled = map_batches(contexts.repartition(tasks, "name"), _settle, "text_key long, n_bytes long, first long, windows long").select(place)
+    if crowded:
+        single = stored(map_batches(texts_under(unsettled.where(F.col("name").isin(crowded)), "crowded"), _single_windows,
+                                    "window long, text_key long, n_bytes long, first long, windows long"), "single")
+        again = single.groupBy("window").count().where("count > 1")
+        settled = settled.union(single.join(again, "window", "left_semi").select(place))
 
     windows = rows.where("name is null").select(place).union(met.where("alike > 1").select(place)).union(settled.select(place)).distinct()
     spans = windows.groupBy("text_key", "n_bytes").agg(F.collect_list(F.struct("first", "windows")).alias("windows"))

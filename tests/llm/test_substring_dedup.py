@@ -40,5 +40,22 @@ def test_same_bytes_stay_as_by_direct_search(spark, seed):
     assert [bytes(got[i]) for i in range(len(texts))] == direct(texts)
 
 
+def test_no_task_gets_all_stretches_of_a_crowded_name(spark, monkeypatch):
+    draw = random.Random(7)
+    letters = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    passage, settle = letters(300), substring_dedup._settle
+
+    def watched(batches):
+        got = list(batches)
+        assert sum(len(b) for b in got) < 150
+        return settle(iter(got))
+
+    monkeypatch.setattr(substring_dedup, "STRETCHES_PER_TASK", 20)
+    monkeypatch.setattr(substring_dedup, "_settle", watched)
+    texts = [letters(150) + passage + letters(150) for _ in range(300)]
+    got = dict(r[:] for r in substring_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("doc_id", "kept").collect())
+    assert [bytes(got[i]) for i in range(len(texts))] == direct(texts)
+
+
 def test_empty_table(spark):
     assert substring_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
