@@ -8,6 +8,7 @@ joined on their own.  Large cells are cut into blocks of bounded size that are c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -77,21 +78,9 @@ def join_blocks(left: np.ndarray, right: np.ndarray | None, least_cosine: float)
     return links, parent
 
 
-def linked_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """Adds ``n_links`` and ``component_id`` (smallest vec_id reachable over links) to ``vec_id`` and ``embedding``.
-
-    Null or zero vectors and vectors with null or non-finite components link with nothing; nor do vectors of another
-    length than most.  Repeated rows are vectors of their own.
-    """
-    ship_package(vectors.sparkSession)
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    rows = stored(vectors.select("vec_id", "embedding", (F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0)).alias("usable"),
-                                 F.monotonically_increasing_id().alias("node")), "vectors")
-    length = rows.where("usable").groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if length is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    usable = rows.where(F.col("usable") & (F.size("embedding") == length[0]))
-    count = max(1, min(MOST_PIVOTS, length[1] // cell_rows))
+def _links(usable: DataFrame, number: int, least_cosine: float, cell_rows: int) -> DataFrame:
+    """Links among ``number`` vectors of one length: per ``node`` and comparison, how many, and the group's first node."""
+    count = max(1, min(MOST_PIVOTS, number // cell_rows))
     pivots = unit_vectors(usable.orderBy(F.xxhash64("node"), "node").limit(count).select("embedding").toArrow().column(0))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +90,7 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, cell_
             yield pa.RecordBatch.from_arrays([moved.column("node"), moved.column("embedding"), pa.array(cell, pa.int32()), pa.array(own)],
                                              ["node", "embedding", "cell", "own"])
 
-    kind = rows.schema["embedding"].dataType.simpleString()
+    kind = usable.schema["embedding"].dataType.simpleString()
     dealt = stored(map_batches(usable.select("node", "embedding"), deal, f"node long, embedding {kind}, cell int, own boolean"), "cells")
     blocks = dealt.groupBy("cell").agg(F.ceil(F.count_if("own") / cell_rows).cast("int").alias("own_blocks"),
                                        F.ceil(F.count_if(~F.col("own")) / cell_rows).cast("int").alias("visitor_blocks"))
@@ -124,7 +113,23 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, cell_
         some = links > 0
         return pa.table({"node": nodes[order][some], "links": links[some], "root": nodes[order][first[some]]})
 
-    found = stored(met.groupBy("cell", "low", "high").applyInArrow(join, "node long, links long, root long"), "links")
+    return stored(met.groupBy("cell", "low", "high").applyInArrow(join, "node long, links long, root long"), "links")
+
+
+def linked_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Adds ``n_links`` and ``component_id`` (smallest vec_id reachable over links) to ``vec_id`` and ``embedding``.
+
+    Null or zero vectors and vectors with null or non-finite components link with nothing; the others link with vectors
+    of their own length.  Repeated rows are vectors of their own.
+    """
+    ship_package(vectors.sparkSession)
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    rows = stored(vectors.select("vec_id", "embedding", (F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0)).alias("usable"),
+                                 F.monotonically_increasing_id().alias("node")), "vectors")
+    lengths = rows.where("usable").groupBy(F.size("embedding").alias("length")).count().where("count > 1").orderBy("length").collect()
+    if not lengths:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    found = reduce(DataFrame.unionByName, [_links(rows.where(F.col("usable") & (F.size("embedding") == r["length"])), r["count"], least_cosine, cell_rows) for r in lengths])
     links = found.groupBy("node").agg(F.sum("links").alias("n_links"))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     marked = (rows.select("vec_id", "node").join(links, "node", "left").join(roots, "node", "left")

@@ -25,5 +25,11 @@ def test_same_links_as_all_pairs(spark, cell_rows):
     assert got == {i: (int(close[i].sum()) - 1, int(label[i])) for i in range(200)} | {1000 + i: (0, 1000 + i) for i in range(len(bad))}
 
 
+def test_vectors_of_every_length_link_with_their_own(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [2.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 2.0]), (5, [1.0, 2.0]), (6, [1.0, 0.0]), (7, [1.0])]
+    got = embedding_join.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(r[:] for r in got) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6), (7, 0, 7)]
+
+
 def test_empty_table(spark):
     assert embedding_join.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
