@@ -32,6 +32,9 @@ GAPS = (2, 2, 3, 3)
 #: Items searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 GROWTH = 1.5
+#: Walks per size class, the last for all larger ones: what RECALL takes, measured with TOLERANCE of the words edited.
+#: In short items the walks sample the same words, so they fail together and more are needed than if they were independent.
+WALKS = (96, 48, 32, 20)
 
 
 class Walk(NamedTuple):
@@ -45,12 +48,6 @@ class Walk(NamedTuple):
     offsets: np.ndarray  # word of the item at which its sampling starts
 
 
-def repetitions(tolerance: float = TOLERANCE, recall: float = RECALL) -> int:
-    """How many walks reach ``recall``: one fails unless the words it samples across are free of edits."""
-    hit = (1 - tolerance) ** (1 + sum(GAPS) / 2)
-    return math.ceil(math.log(1 - recall) / math.log(1 - hit))
-
-
 def _advance(words: np.ndarray, at: np.ndarray, seed: int, step: int) -> np.ndarray:
     """Where the walks stand after ``step``: a random bit of each word, new at every step, moves them on."""
     factor = np.uint64((seed * 0x9E3779B97F4A7C15 + step * 0xC2B2AE3D27D4EB4F | 1) % 2**64)
@@ -79,9 +76,14 @@ def _sample(words: np.ndarray, at: np.ndarray, seed: int, step: int, seen: list[
     return walks, hashes, trail
 
 
+def _size_class(n: int) -> int:
+    """Sizes within a factor of GROWTH go together; the shortest have one class each, so that their walks spread over all words."""
+    return int(math.log(n / LEAST_WORDS) / math.log(GROWTH)) or n - 2 * LEAST_WORDS
+
+
 def plan_walks(items: list[np.ndarray]) -> list[Walk]:
-    """The repetitions for all items, by size class (sizes within a factor of ``GROWTH``)."""
-    size_class = [int(math.log(len(x) / LEAST_WORDS) / math.log(GROWTH)) for x in items]
+    """The repetitions for all items, by size class."""
+    size_class = [_size_class(len(x)) for x in items]
     out = []
     for c in sorted(set(size_class)):
         own = [i for i, k in enumerate(size_class) if k == c]
@@ -90,7 +92,7 @@ def plan_walks(items: list[np.ndarray]) -> list[Walk]:
         words = np.concatenate([np.concatenate((items[i], np.zeros(room + 2 * len(items[i]), np.uint64))) for i in own])
         starts = np.concatenate(([0], np.cumsum([3 * len(items[i]) + room for i in own])))[:-1]
         slots = 1 << max(12, (64 * len(own)).bit_length())
-        for r in range(count := repetitions()):
+        for r in range(count := WALKS[min(max(c, 0), len(WALKS) - 1)]):
             # Steps at which about r / count of the item lies behind, so that the samples spread over it.
             first_step = int(r * max(0, 2 * least - sum(GAPS) - 4) / count)
             at = starts.copy()

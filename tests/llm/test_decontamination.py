@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from concilia.llm import decontamination
 
@@ -33,6 +34,21 @@ def test_edited_passages_are_found_and_clean_texts_are_not(spark):
     assert all(r.edits <= 0.2 * r.item_words for r in found)
 
 
+@pytest.mark.parametrize("sizes", [(8, 11), (10, 10), (12, 17), (15, 15), (18, 26), (20, 20), (25, 25), (27, 40), (41, 90)])
+def test_recall_with_a_fifth_of_the_words_replaced(sizes):
+    draw = np.random.default_rng(sizes)
+    words = lambda n: draw.integers(1, 2**64, n, dtype=np.uint64)
+    items = [words(draw.integers(sizes[0], sizes[1] + 1)) for _ in range(2000)]
+    texts = []
+    for item in items:
+        copy, edits = item.copy(), int(decontamination.TOLERANCE * len(item))
+        copy[draw.choice(len(item), edits, replace=False)] = words(edits)
+        texts.append(np.concatenate([words(20), copy, words(20)]))
+    bounds = np.concatenate(([0], np.cumsum([len(x) for x in texts])))
+    found = decontamination._matches(np.concatenate(texts), bounds, items, decontamination.plan_walks(items))
+    assert sum(t == i for t, i, _ in found) >= decontamination.RECALL * len(items)
+
+
 def test_edit_distance_to_the_best_part_of_a_window():
     item = np.array([1, 2, 3, 4], np.uint64)
     windows = np.array([[9, 1, 2, 3, 4, 9], [9, 1, 3, 4, 9, 9], [9, 1, 2, 7, 3, 4], [9, 9, 9, 9, 9, 9]], np.uint64)
