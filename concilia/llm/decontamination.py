@@ -25,7 +25,7 @@ from concilia.llm.shingles import LETTERS, mix, word_hashes
 #: Share of an item's words that may be inserted, deleted or replaced.
 TOLERANCE = 0.2
 RECALL = 0.99
-#: Items with fewer words say nothing about where a text comes from and are not searched for.
+#: Items with fewer words are too short to be told apart after edits; they are found where all their words stand in a row.
 LEAST_WORDS = 8
 #: Steps between the sampled steps of a walk.
 GAPS = (2, 2, 3, 3)
@@ -83,9 +83,9 @@ def _size_class(n: int) -> int:
 
 def plan_walks(items: list[np.ndarray]) -> list[Walk]:
     """The repetitions for all items, by size class."""
-    size_class = [_size_class(len(x)) for x in items]
+    size_class = [_size_class(len(x)) if len(x) >= LEAST_WORDS else None for x in items]
     out = []
-    for c in sorted(set(size_class)):
+    for c in sorted(set(size_class) - {None}):
         own = [i for i, k in enumerate(size_class) if k == c]
         least = min(len(items[i]) for i in own)
         room = sum(GAPS) + 1
@@ -158,14 +158,48 @@ def _matches(words: np.ndarray, bounds: np.ndarray, items: list[np.ndarray], wal
     return [(t, i, edits) for (t, i), edits in sorted(out.items())]
 
 
+def _row_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    out = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
+    for k in range(size if len(out) else 0):
+        out = mix(out * np.uint64(3) + words[k : len(words) - size + 1 + k])
+    return out
+
+
+def plan_short(items: list[np.ndarray]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size under LEAST_WORDS: the sorted hashes of the items that have it, and these items."""
+    out = []
+    for size in range(1, LEAST_WORDS):
+        own = np.array([i for i, x in enumerate(items) if len(x) == size], dtype=np.int64)
+        if len(own):
+            hashes = np.concatenate([_row_hashes(items[i], size) for i in own])
+            order = np.argsort(hashes)
+            out.append((size, hashes[order], own[order]))
+    return out
+
+
+def _short_matches(words: np.ndarray, bounds: np.ndarray, short: list[tuple[int, np.ndarray, np.ndarray]]) -> list[tuple[int, int, int]]:
+    """(text, item, 0) of the short items found in a block of texts."""
+    found = set()
+    for size, known, items in short:
+        hashes = _row_hashes(words, size)
+        at = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
+        text = np.searchsorted(bounds, at, side="right") - 1
+        inside = at + size <= bounds[text + 1]
+        for t, h in set(zip(text[inside].tolist(), hashes[at[inside]].tolist(), strict=True)):
+            low, high = (np.searchsorted(known, np.uint64(h), side=side) for side in ("left", "right"))
+            found |= {(t, i, 0) for i in items[low:high].tolist()}
+    return sorted(found)
+
+
 def _search(docs: DataFrame, ids: list[int], items: list[np.ndarray]) -> DataFrame:
-    walks = plan_walks(items)
+    walks, short = plan_walks(items), plan_short(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch.column("doc_id")
             for first, _, words, bounds in word_hashes(batch.column("text"), LETTERS):
-                got = _matches(words, bounds, items, walks)
+                got = _matches(words, bounds, items, walks) + _short_matches(words, bounds, short)
                 yield pa.RecordBatch.from_arrays(
                     [doc_ids.take(pa.array([first + t for t, _, _ in got], pa.int64())), pa.array([ids[i] for _, i, _ in got], pa.int64()),
                      pa.array([len(items[i]) for _, i, _ in got], pa.int64()), pa.array([edits for _, _, edits in got], pa.int64())],
@@ -177,9 +211,9 @@ def _search(docs: DataFrame, ids: list[int], items: list[np.ndarray]) -> DataFra
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it, with the fewest word ``edits`` between them.
 
-    Case and ASCII punctuation do not count.  An item is found where at most a fifth of its words differ.  Null texts
-    hold nothing; items of fewer than eight words are not searched for; repeated rows give repeated results.  A large
-    benchmark is searched for in several passes of bounded size.
+    Case and ASCII punctuation do not count.  An item is found where at most a fifth of its words differ; one of
+    fewer than eight words, where it stands unchanged.  Null texts hold nothing; repeated rows give repeated results.
+    A large benchmark is searched for in several passes of bounded size.
     """
     total = benchmark.count()
     passes = max(1, -(-total // ITEMS_PER_PASS))
@@ -189,7 +223,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items: dict[int, np.ndarray] = {}
         for first, last, words, bounds in word_hashes(part.column("text"), LETTERS):
             items |= {i: words[bounds[i - first] : bounds[i - first + 1]] for i in range(first, last)}
-        kept = [i for i, words in items.items() if len(words) >= LEAST_WORDS]
+        kept = [i for i, words in items.items() if len(words)]
         found = _search(docs, [part.column("item_id")[i].as_py() for i in kept], [items[i] for i in kept])
         out = found if out is None else out.unionByName(found)
     return out

@@ -55,6 +55,13 @@ def test_edit_distance_to_the_best_part_of_a_window():
     assert decontamination.edit_distances(item, windows).tolist() == [0, 1, 1, 4]
 
 
+def test_short_items_are_found_unchanged(spark):
+    docs = [(1, "So: what IS the capital of Peru? Lima."), (2, "what is the capital"), (3, "of Peru"), (4, "what is the old capital of Peru"), (5, "lima lima")]
+    items = [(1, "What is the capital of Peru?"), (2, "what is the capital of peru"), (3, "Lima"), (4, "..."), (5, None)]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(r[:] for r in found.collect()) == [(1, 1, 6, 0), (1, 2, 6, 0), (1, 3, 1, 0), (5, 3, 1, 0)]
+
+
 def test_empty_tables(spark):
     docs, items = "doc_id long, text string", "item_id long, text string"
     assert decontamination.benchmark_leaks(spark.createDataFrame([], docs), spark.createDataFrame([(1, "a b c d e f g h i")], items)).count() == 0
