@@ -36,6 +36,7 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("nombre_tipo_patrimonio", T.StringType()), T.StructField("estado", T.IntegerType()),
         T.StructField("cerrado", T.IntegerType()), T.StructField("fecha_hasta_trans", T.DateType())]),
     "feed_f523": T.StructType([T.StructField(f, T.StringType()) for f in presets.FEED_FIELDS]),
+    "feed_reemitido": T.StructType([T.StructField(f, T.StringType()) for f in presets.FEED_FIELDS]),
     "festivos": T.StructType([T.StructField("fecha", T.DateType()), T.StructField("nombre", T.StringType())]),
     "ejecuciones": T.StructType([
         T.StructField("run_id", T.LongType()), T.StructField("run_ts", T.TimestampNTZType()),

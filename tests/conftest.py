@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-TABLES = ["insumo_entidad", "insumos", "tiempo", "entidades", "patrimonios_autonomos", "feed_f523", "festivos",
-          "ejecuciones"]
+TABLES = ["insumo_entidad", "insumos", "tiempo", "entidades", "patrimonios_autonomos", "feed_f523", "feed_reemitido",
+          "festivos", "ejecuciones"]
 
 
 def data_root() -> str:
