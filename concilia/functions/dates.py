@@ -26,6 +26,11 @@ def parse_cutoff_date(c: Column | str) -> Column:
     return F.coalesce(iso, F.try_to_date(c, "d/M/yyyy"))
 
 
+def format_date(c: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
+    """Text of a date: ``yyyy-MM-dd``, or ``dd/MM/yyyy`` as spreadsheets show it; null stays null."""
+    return F.date_format(_col(c), pattern)
+
+
 def date_serial(c: Column | str) -> Column:
     """Spreadsheet serial number of a date: days since 1899-12-30 (2024-01-02 is 45293)."""
     return F.datediff(_col(c), F.lit(presets.SERIAL_EPOCH).cast("date"))

@@ -22,22 +22,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def easter_sunday(year: Column) -> Column:
-    """Easter Sunday of a year column (Gregorian calendar, Meeus/Jones/Butcher), as plain integer arithmetic."""
-    def div(x, y):
-        return F.floor(x / y)
-
-    a = year % 19
-    b, c = div(year, 100), year % 100
-    d, e = div(b, 4), b % 4
-    f = div(b + 8, 25)
-    g = div(b - f + 1, 3)
-    h = (19 * a + b - d - g + 15) % 30
-    i, k = div(c, 4), c % 4
-    ell = (32 + 2 * e + 2 * i - h - k) % 7
-    m = div(a + 11 * h + 22 * ell, 451)
-    n = h + ell - 7 * m + 114
-    return F.make_date(year.cast("int"), div(n, 31).cast("int"), (n % 31 + 1).cast("int"))
+def easter_sundays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+    """Easter Sunday (``easter``) of every year (``y``), by the Meeus/Jones/Butcher formula in plain integer arithmetic."""
+    return (spark.range(first_year, last_year + 1).selectExpr("int(id) AS y", "id % 19 AS a", "id DIV 100 AS b", "id % 100 AS c")
+            .selectExpr("*", "(19 * a + b - b DIV 4 - (b - (b + 8) DIV 25 + 1) DIV 3 + 15) % 30 AS h")
+            .selectExpr("*", "(32 + 2 * (b % 4) + 2 * (c DIV 4) - h - c % 4) % 7 AS l")
+            .selectExpr("y", "h + l - 7 * ((a + 11 * h + 22 * l) DIV 451) + 114 AS n")
+            .selectExpr("y", "make_date(y, int(n DIV 31), int(n % 31 + 1)) AS easter"))
 
 
 def statutory_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
@@ -46,13 +37,12 @@ def statutory_holidays(spark: SparkSession, first_year: int, last_year: int) ->
     Fixed dates, dates moved to the Monday on or after them, and feasts at fixed
     offsets from Easter.  Two rules can fall on one date; both rows are kept.
     """
-    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("y"))
+    years = easter_sundays(spark, first_year, last_year)
     fixed = [F.struct(F.make_date("y", F.lit(mo), F.lit(dd)).alias("fecha"), F.lit(n).alias("nombre"))
              for mo, dd, n in presets.FIXED_HOLIDAYS]
     monday = [F.struct(F.next_day(F.date_sub(F.make_date("y", F.lit(mo), F.lit(dd)), 1), "Mon").alias("fecha"),
                        F.lit(n).alias("nombre")) for mo, dd, n in presets.MONDAY_HOLIDAYS]
-    easter = easter_sunday(F.col("y"))
-    moved = [F.struct(F.date_add(easter, off).alias("fecha"), F.lit(n).alias("nombre"))
+    moved = [F.struct(F.date_add("easter", off).alias("fecha"), F.lit(n).alias("nombre"))
              for off, n in presets.EASTER_HOLIDAYS]
     return years.select(F.inline(F.array(*fixed, *monday, *moved)))
 

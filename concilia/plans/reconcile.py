@@ -33,7 +33,7 @@ from concilia.operators.filters import add_verdict, flag_difference
 from concilia.operators.joins import restore_rows, rows_for_keys
 from concilia.plans.warehouse import (NORMALIZED_COLUMNS, NORMALIZED_REPORT_SQL, WIDE_REPORT_SQL, build_wide_report,
                                       normalize_report)
-from concilia.sources.feed import TYPED_FEED_COLUMNS, feed_in_window, quarantined_feed, typed_feed
+from concilia.sources.feed import TYPED_FEED_COLUMNS, feed_in_window, quarantined_feed, raw_in_window, typed_feed
 from concilia.session import output_root, stored, window_folder
 from concilia.sources.delimited import clear_output, write_delimited
 from concilia.sources.tables import read_table
@@ -53,7 +53,7 @@ def warehouse_side(spark: SparkSession, data_dir: str, start: str | None = None,
 
 def feed_side(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """F: the feed's accepted, typed records with cut-off date in ``[start, end]``."""
-    return feed_in_window(typed_feed(read_table(spark, data_dir, "feed_f523")), start, end)
+    return feed_in_window(typed_feed(raw_in_window(read_table(spark, data_dir, "feed_f523"), start, end)), start, end)
 
 
 # --- operators over two sides -----------------------------------------------------------------

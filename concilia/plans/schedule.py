@@ -7,7 +7,10 @@ so its size is fixed by the range and not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concilia import presets
@@ -19,17 +22,24 @@ from concilia.sources.feed import typed_feed
 from concilia.sources.tables import read_table
 
 
+@functools.lru_cache(maxsize=1)
+def ruled_holidays(application: str) -> frozenset[_dt.date]:
+    """Statutory holidays of every year that the calendar covers (a few thousand dates), worked out once per Spark application."""
+    spark = SparkSession.active()
+    years = int(presets.DATED_FROM[:4]), int(presets.DATED_TO[:4])
+    return frozenset(r["fecha"] for r in statutory_holidays(spark, *years).select("fecha").collect())
+
+
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business calendar for any date an audit or a publication can have.
+    """The business calendar from 1984 to 2100, as a small table of its own that plans can join any number of times.
 
     Holidays come from the table in ``data_dir`` for the years it covers and from the statutory rules for all others.
     """
-    listed = read_table(spark, data_dir, "festivos").select("fecha")
-    covered = listed.select(F.year("fecha").alias("__year")).distinct()
-    first, last = presets.DATED_FROM, presets.DATED_TO
-    ruled = statutory_holidays(spark, int(first[:4]), int(last[:4])).select("fecha")
-    others = ruled.join(F.broadcast(covered), F.year("fecha") == F.col("__year"), "left_anti")
-    return business_calendar(spark, listed.unionByName(others), first, last)
+    listed = {r["fecha"] for r in read_table(spark, data_dir, "festivos").select("fecha").dropna().distinct().collect()}
+    covered = {d.year for d in listed}
+    holidays = listed | {d for d in ruled_holidays(spark.sparkContext.applicationId) if d.year not in covered}
+    dates = spark.createDataFrame([(d,) for d in sorted(holidays)], "fecha date")
+    return spark.createDataFrame(business_calendar(spark, dates, presets.DATED_FROM, presets.DATED_TO).toArrow())
 
 
 def business_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,22 +116,36 @@ def unaudited_cutoff_dates(spark: SparkSession, data_dir: str,
     return days.join(covered, "fecha", "left_anti")
 
 
+def weekdays_before(date: Column) -> Column:
+    """Number of days from Monday to Friday between Monday 1900-01-01 and a date (negative for earlier dates)."""
+    days = F.datediff(date, F.lit("1900-01-01").cast("date"))
+    return F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)), F.lit(5))
+
+
+def add_weekdays(date: Column, n: int) -> Column:
+    """The day ``n`` weekdays after a date, a weekend rolling forward first; no holidays."""
+    monday = F.date_add(date, F.when(F.weekday(date) > 4, 7 - F.weekday(date)).otherwise(0))
+    return F.date_add(monday, (F.lit(n) + 2 * F.floor((F.weekday(monday) + n) / 5)).cast("int"))
+
+
 def late_rows(feed: DataFrame, cal: DataFrame, lag: int = 2) -> DataFrame:
     """Feed rows published on or after the business day whose daily audit covers their cut-off date.
 
     ``fecha_auditoria`` is the cut-off date moved forward ``lag`` business days
     (a non-business cut-off rolls forward first); ``retraso_habil`` counts the
-    business days from it to the publication date.
+    business days from it to the publication date.  Where a date lies outside
+    the calendar, all days from Monday to Friday count as business days.
     """
-    audited = add_business_days(feed, "fecha_corte", F.lit(lag), cal, "fecha_auditoria")
+    first, last = cal.agg(F.min("fecha"), F.date_sub(F.max("fecha"), 31)).first()
+    known = feed.withColumn("__cut", F.when(F.col("fecha_corte").between(F.lit(first), F.lit(last)), F.col("fecha_corte")))
+    audited = add_business_days(known, "__cut", F.lit(lag), cal, "__audit").withColumn(
+        "fecha_auditoria", F.coalesce("__audit", add_weekdays(F.col("fecha_corte"), lag)))
     ordinals = cal.select(F.col("fecha").alias("__pub"), F.col("ordinal").alias("__pub_ord"))
     audit_ord = cal.select(F.col("fecha").alias("__aud"), F.col("ordinal").alias("__aud_ord"))
     j = (audited.withColumn("__pub_date", F.to_date("fecha_cargue"))
          .join(F.broadcast(ordinals), F.col("__pub_date") == F.col("__pub"), "left")
          .join(F.broadcast(audit_ord), F.col("fecha_auditoria") == F.col("__aud"), "left"))
-    delay = F.when(F.col("__pub_date").isNotNull() & F.col("__pub_ord").isNull(),
-                   F.raise_error(F.lit("publication date outside the business calendar"))
-                   ).otherwise(F.col("__pub_ord") - F.col("__aud_ord"))
+    delay = F.coalesce(F.col("__pub_ord") - F.col("__aud_ord"), weekdays_before(F.col("__pub_date")) - weekdays_before(F.col("fecha_auditoria")))
     return (j.where(F.col("__pub_date") >= F.col("fecha_auditoria"))
             .select("fecha_corte", "codigo_negocio", "tipo_entidad", "codigo_entidad", "tipo_participacion",
                     "fecha_cargue", "fecha_auditoria", delay.cast("int").alias("retraso_habil")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from concilia import presets
+from concilia.functions.dates import format_date
 
 WRITE_OPTIONS = {
     "sep": "|",
@@ -33,12 +34,14 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
-def write_delimited(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
+def write_delimited(df: DataFrame, path: str, skip_empty: bool = False, date_pattern: str | None = None) -> bool:
     """Writes ``df`` pipe-separated with a header at ``path``, replacing what was there.
 
     With ``skip_empty`` an empty table writes nothing, and an output that an earlier run left at ``path`` is emptied.
-    Returns whether it wrote.
+    ``date_pattern`` writes dates in another form, such as ``dd/MM/yyyy``.  Returns whether it wrote.
     """
+    if date_pattern:
+        df = df.select([format_date(f.name, date_pattern).alias(f.name) if f.dataType == T.DateType() else F.col(f.name) for f in df.schema.fields])
     if skip_empty and df.isEmpty():
         clear_output(df.sparkSession, path)
         return False

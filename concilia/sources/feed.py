@@ -9,6 +9,8 @@ exactly the raw records; repeated records stay, one row each.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,19 @@ def typed_feed(raw: DataFrame) -> DataFrame:
     )
 
 
+def raw_in_window(raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Raw records that can have a cut-off date in ``[start, end]``, chosen by their text before anything is parsed.
+
+    ISO dates sort like dates, so Parquet skips what lies outside; day-first dates are all kept for the exact filter.
+    """
+    inside = F.lit(True)
+    if start is not None:
+        inside &= F.col("fecha_corte") >= start[:10]
+    if end is not None:
+        inside &= F.col("fecha_corte") < (_dt.date.fromisoformat(end[:10]) + _dt.timedelta(days=1)).isoformat()
+    return raw if start is None and end is None else raw.where(inside | F.col("fecha_corte").contains("/"))
+
+
 def quarantined_feed(raw: DataFrame) -> DataFrame:
     """Rejected raw records, fields as received, with ``motivo`` = the first failing field."""
     reason = _expressions(raw)["reason"]

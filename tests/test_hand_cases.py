@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,9 +241,23 @@ def test_statutory_rules_reproduce_the_holiday_table(spark, small_dir):
 
 
 def test_easter_dates(spark):
-    from concilia.operators.calendar import easter_sunday
+    from concilia.operators.calendar import easter_sundays
 
-    df = spark.createDataFrame([(y,) for y in (1961, 2000, 2008, 2019, 2024, 2025, 2038)], "y int")
-    got = [r.e for r in df.select(easter_sunday(F.col("y")).alias("e")).collect()]
-    assert got == [dt.date(1961, 4, 2), dt.date(2000, 4, 23), dt.date(2008, 3, 23), dt.date(2019, 4, 21),
+    easter = {r.y: r.easter for r in easter_sundays(spark, 1961, 2038).collect()}
+    assert [easter[y] for y in (1961, 2000, 2008, 2019, 2024, 2025, 2038)] == [dt.date(1961, 4, 2), dt.date(2000, 4, 23), dt.date(2008, 3, 23), dt.date(2019, 4, 21),
                    dt.date(2024, 3, 31), dt.date(2025, 4, 20), dt.date(2038, 4, 25)]
+
+
+def test_dates_outside_the_calendar_are_late_rows_too(spark, small_dir):
+    from concilia.plans.schedule import calendar, late_rows
+
+    # Made-up records: a cut-off in 1950, a publication in 2105, a usual late one and one in time.
+    rows = [(dt.date(1950, 1, 7), dt.datetime(1950, 1, 12, 6)), (dt.date(2100, 12, 30), dt.datetime(2105, 1, 5)),
+            (dt.date(2024, 1, 2), dt.datetime(2024, 1, 9)), (dt.date(2024, 1, 2), dt.datetime(2024, 1, 3))]
+    feed = spark.createDataFrame([(d, 7, 1, 1, 101, t) for d, t in rows],
+                                 "fecha_corte date, codigo_negocio long, tipo_entidad int, codigo_entidad int, tipo_participacion int, fecha_cargue timestamp")
+    got = {r.fecha_corte: (r.fecha_auditoria, r.retraso_habil) for r in late_rows(feed, calendar(spark, small_dir)).collect()}
+    weekdays = lambda a, b: int(np.busday_count(a, b))
+    assert got == {dt.date(1950, 1, 7): (dt.date(1950, 1, 11), 1),
+                   dt.date(2100, 12, 30): (dt.date(2101, 1, 3), weekdays(dt.date(2101, 1, 3), dt.date(2105, 1, 5))),
+                   dt.date(2024, 1, 2): (dt.date(2024, 1, 4), 2)}
