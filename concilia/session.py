@@ -9,14 +9,17 @@ that same shared checkpoint folder, so a lost executor only costs a re-read.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.concilia.outputDir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -63,13 +66,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextlib.contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Removes the shuffle files of each query run inside as soon as it ends, instead of when the driver collects garbage.
+
+    For queries whose plan is run once: a second run would have to make them again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet to a new folder on shared storage and returns it read back.
 
     Later steps read single columns from it, and a lost executor costs no more than a re-read.
     """
     folder = run_scoped_dir(df.sparkSession, name)
-    df.write.parquet(folder)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
