@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from concilia.llm.components import connected_components
 from concilia.llm.frames import map_batches, read_corpus
 from concilia.llm.shingles import distinct_per_text, mix, shingle_hashes, word_hashes
-from concilia.session import stored
+from concilia.session import shuffles_dropped, stored
 
 WIDTH = 5
 #: Documents link when 5 * shared shingles >= 4 * all their shingles (Jaccard similarity 0.8).
@@ -84,7 +84,8 @@ def frequent_shingles(docs: DataFrame, most: int = FREQUENT_MOST) -> tuple[np.nd
 
     lists = map_batches(docs.select("text"), parts, "range int, shingles array<int>, counts array<int>")
     counted = map_batches(lists.repartition("range"), sums, "shingle long, n long")
-    top = counted.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toArrow()
+    with shuffles_dropped(docs.sparkSession):
+        top = counted.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toArrow()
     return np.sort(np.asarray(top.column(0).combine_chunks()).view(np.uint64)), cut
 
 
@@ -106,7 +107,7 @@ def _prefix(shingles: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def profiles(docs: DataFrame, frequent: np.ndarray, cut: int) -> DataFrame:
-    """Per document: size of its shingle set, a hash of the set, its prefix, and how much of it partners must share."""
+    """Per document: a hash of its text, the size of its shingle set, a hash of the set, its prefix, and how much of it partners must share."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, values, bounds in _sets(batch.column("text")):
@@ -119,11 +120,11 @@ def profiles(docs: DataFrame, frequent: np.ndarray, cut: int) -> DataFrame:
                 heads = [_prefix(values[a:b], often[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 ends = np.concatenate(([0], np.cumsum([len(h) for h, _ in heads])))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first), pa.array(sizes.astype(np.int64)), pa.array(own.view(np.int64)),
+                    [batch.column("doc_id").slice(first, last - first), batch.column("text_id").slice(first, last - first), pa.array(sizes.astype(np.int64)), pa.array(own.view(np.int64)),
                      pa.array([need for _, need in heads], pa.int32()), _lists(np.concatenate([h for h, _ in heads]).view(np.int64), ends)],
-                    ["doc_id", "n_shingles", "set_id", "need", "prefix"])
+                    ["doc_id", "text_id", "n_shingles", "set_id", "need", "prefix"])
 
-    return map_batches(docs.select("doc_id", "text"), profile, "doc_id long, n_shingles long, set_id long, need int, prefix array<long>")
+    return map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")), profile, "doc_id long, text_id long, n_shingles long, set_id long, need int, prefix array<long>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,11 +151,12 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     A set with many partners is compared in several groups, so no task gets them all.
     """
     parts = pairs.groupBy("a").agg((F.count("*") / PARTNERS_PER_TASK_GROUP).cast("int").alias("parts"))
-    dealt = pairs.join(parts, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts") + 1))
-    members = dealt.join(texts, dealt.b == texts.set_id).select(F.col("a").alias("hub"), "part", F.col("b").alias("other"), "text")
-    hubs = dealt.select("a", "part").distinct().join(texts, F.col("a") == texts.set_id).select(
-        F.col("a").alias("hub"), "part", F.lit(None).cast("long").alias("other"), "text")
-    ordered = hubs.unionByName(members).repartition("hub", "part").sortWithinPartitions("hub", "part", F.asc_nulls_first("other"))
+    dealt = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts") + 1).alias("part"))
+    wanted = dealt.select(F.col("b").alias("set_id"), F.col("a").alias("hub"), "part", F.col("b").alias("other")).unionByName(
+        dealt.select(F.col("a").alias("set_id"), F.col("a").alias("hub"), "part", F.lit(None).cast("long").alias("other")).distinct())
+    # One merge join at every size: texts move once to meet what asks for them, and once to their hub.
+    rows = wanted.join(texts.hint("merge"), "set_id").select("hub", "part", "other", "text")
+    ordered = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", F.asc_nulls_first("other"))
     return map_batches(ordered, _compare, "a long, b long")
 
 
@@ -235,7 +237,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     known = stored(profiles(docs, *frequent_shingles(docs)), "profiles")
     full = known.where("n_shingles > 0")
-    sets = full.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n"), F.first("need").alias("need"))
+    sets = full.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.min(F.struct("text_id", "doc_id")).alias("held_by"), F.first("n_shingles").alias("n"), F.first("need").alias("need"))
 
     by_shingle = Window.partitionBy("shingle")
     postings = full.select("set_id", "need", F.explode("prefix").alias("shingle"))
@@ -246,7 +248,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     meetings = met.groupBy("set_id").agg(F.count("*").alias("met"), F.min("asked").alias("asked")).where("met >= asked")
     suspects = stored(meetings.select("set_id").join(sets, "set_id"), "suspects")
     shared = stored(met.drop("asked").join(suspects.select("set_id", "n", "need"), "set_id"), "shared")
-    texts = (docs.select("doc_id", "text").join(suspects.select("set_id", F.col("first_doc").alias("doc_id")), "doc_id"))
+    # One document per set is asked for its text, by content and id together: ids may repeat or be null.
+    held = suspects.select("set_id", F.col("held_by.text_id").alias("text_id"), F.col("held_by.doc_id").alias("held_id"))
+    same = (F.xxhash64("text") == F.col("text_id")) & F.col("doc_id").eqNullSafe(F.col("held_id"))
+    texts = docs.select("doc_id", "text").join(held.hint("merge"), same)
     texts = stored(texts.dropDuplicates(["set_id"]).select("set_id", "text"), "texts")
 
     roots = linked_groups(shared, texts)

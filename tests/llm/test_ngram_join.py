@@ -54,6 +54,14 @@ def test_same_groups_as_all_pairs(spark, seed, monkeypatch):
     assert sorted(map(tuple, got)) == components_by_all_pairs(rows)
 
 
+def test_repeated_and_null_ids_lose_no_link(spark):
+    # Made-up texts: two different ones share an id, and each has a near copy; one copy has no id.
+    texts = [" ".join(f"{c}{k}" for k in range(60)) for c in "ab"]
+    rows = [(1, texts[0]), (1, texts[1]), (5, texts[0] + " x"), (None, texts[1] + " y"), (None, texts[1] + " y"), (9, None)]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, 1), (1, 1), (5, 1), (None, 1), (None, 1), (9, 9)], key=str)
+
+
 def test_empty_table(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
