@@ -164,3 +164,17 @@ def read_turns(formatted: Column) -> Column:
 def learned_text(formatted: Column, spans: Column) -> Column:
     """The texts under the loss mask, as they were before formatting."""
     return F.transform(spans, lambda s: unescaped(F.substr(formatted, s["start"] + 1, s["length"])))
+
+
+def conversation_digests(rows: DataFrame) -> DataFrame:
+    """Formats conversations stored as rows by turn and digests what can be read back from the result.
+
+    Per conversation: its number of turns, a hash of all roles and texts, the length and hash of the text under the loss
+    mask, and the length of the formatted string.  Null texts count as empty.
+    """
+    out = format_conversations(rows.select("conv_id", "turn", "role", "text"))
+    turns, learned = read_turns(F.col("formatted")), F.concat_ws("", learned_text(F.col("formatted"), F.col("loss_spans")))
+    lines = F.concat_ws("", F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
+    return out.select("conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+                      F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                      F.length("formatted").cast("long").alias("formatted_chars"))

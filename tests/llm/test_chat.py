@@ -50,3 +50,13 @@ def test_a_table_merged_from_layouts_is_read_row_by_row(spark):
 def test_empty_table_and_fingerprint(spark):
     assert chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
     assert chat.fingerprint(["b", "a"]) == hashlib.sha256(b"a\nb").hexdigest()
+
+
+def test_digests_of_what_is_read_back(spark):
+    rows = [r for r in ROWS if r[0] == 1] + [(4, 0, "assistant", None), (4, 1, "assistant", "é😀"), (4, 2, "user", "x" * 200_000)]
+    got = {r.conv_id: tuple(r)[1:5] for r in chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    for conv in (1, 4):
+        own = [(role, text or "") for c, _, role, text in rows if c == conv]
+        learned = "".join(text for role, text in own if role == "assistant")
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert got[conv] == (len(own), sha("".join(f"{role}\n{text}\n" for role, text in own)), len(learned), sha(learned))
