@@ -42,7 +42,8 @@ def watch(gap: int):
         state.update((last,))
         due = (last + gap) // 1000 - MARGIN_MILLIS
         state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"codigo_negocio": np.full(len(silent), key[0]), "last": times[silent], "next": pd.array(times[silent + 1], "Int64")})
+        if len(silent):
+            yield pd.DataFrame({"codigo_negocio": np.full(len(silent), key[0]), "last": times[silent], "next": pd.array(times[silent + 1], "Int64")})
     return step
 
 
