@@ -18,15 +18,17 @@ SUM_TYPE = "decimal(38,6)"
 
 
 def pivot_attributes(df: DataFrame, group_by: Sequence[str], attr: str, value: str,
-                     names: Mapping[int, str]) -> DataFrame:
+                     names: Mapping[int, str], counts: Mapping[int, str] | None = None) -> DataFrame:
     """Entity-attribute-value rows to one wide row per group.
 
     Column ``names[k]`` is the sum of the non-null ``value`` of rows with
-    ``attr == k`` (null when there are none); repeated rows add up.  One
+    ``attr == k`` (null when there are none); repeated rows add up.  Column
+    ``counts[k]``, where asked for, is how many values that sum holds.  One
     aggregation with conditional sums needs one shuffle, against two for
     ``pivot()``, which first looks up the distinct attribute values.
     """
     aggs = [F.sum(F.when(F.col(attr) == k, F.col(value))).cast(SUM_TYPE).alias(n) for k, n in names.items()]
+    aggs += [F.count(F.when(F.col(attr) == k, F.col(value))).alias(n) for k, n in (counts or {}).items()]
     return df.groupBy(*group_by).agg(*aggs)
 
 
