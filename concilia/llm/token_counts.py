@@ -2,7 +2,8 @@
 
 A word's tokens are the split with the highest sum of piece scores.  Texts repeat words, and words repeat beginnings:
 the distinct words of a batch go into a trie, and the best score of each beginning is computed once, from those of
-shorter beginnings.  A word's count is read where it ends in the trie.
+shorter beginnings.  A word's count is read where it ends in the trie.  The few words that are kilobytes long, such as
+encoded files, share no beginnings worth looking for; each is worked through on its own, with the same result.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ BYTE_PENALTY = 10.0
 _BASE = 0x9E3779B97F4A7C15
 #: Words handled in one trie come from about this many bytes of text (whole texts).
 TRIE_BYTES = 8 << 20
+#: Words of more bytes stay out of the trie, whose cost grows with its depth; they are read in blocks of this many bytes.
+LONG_WORD = 2048
+LONG_BLOCK = 1 << 18
 
 
 class Vocabulary:
@@ -50,8 +54,37 @@ def ranked_vocabulary(model_file: str) -> dict[bytes, float]:
     return {p.encode(): -float(np.log(rank * total)) for rank, p in enumerate(pieces, 1)}
 
 
+def count_long_word(word: bytes, vocabulary: Vocabulary) -> int:
+    """Number of tokens of one word: finds all pieces in a block at once, then the best score of each beginning in turn."""
+    widest = max(vocabulary.sizes, default=1)
+    scores, tokens, origin = [0.0], [0], 0  # of the beginnings of ``origin`` and more bytes
+    for begin in range(0, len(word), LONG_BLOCK):
+        scores, tokens, origin = scores[max(0, begin - widest) - origin :], tokens[max(0, begin - widest) - origin :], max(0, begin - widest)
+        part = np.frombuffer(word, np.uint8)[origin : begin + LONG_BLOCK].astype(np.uint64) + np.uint64(1)
+        pieces: list[list[tuple[int, float]]] = [[] for _ in range(len(part) + 1)]  # by where they end, the shortest first
+        hashes = np.zeros(len(part) + 1, dtype=np.uint64)
+        for size in range(1, min(widest, len(part)) + 1):
+            hashes = hashes[:-1] * np.uint64(_BASE) + part[size - 1 :]
+            if size in vocabulary.sizes:
+                known, values = vocabulary.sizes[size]
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                found = np.flatnonzero(known[at] == hashes)
+                for start, value in zip(found.tolist(), values[at[found]].tolist(), strict=True):
+                    pieces[start + size].append((size, value))
+        for end in range(len(scores), len(part) + 1):
+            best, count = scores[end - 1] + vocabulary.lowest, tokens[end - 1] + 1
+            for size, value in pieces[end]:
+                if scores[end - size] + value > best:
+                    best, count = scores[end - size] + value, tokens[end - size] + 1
+            scores.append(best)
+            tokens.append(count)
+    return tokens[-1]
+
+
 def count_words(words: list[bytes], vocabulary: Vocabulary) -> np.ndarray:
-    """Number of tokens of each word (with its word-start mark), over one trie of all of them."""
+    """Number of tokens of each word (with its word-start mark), over one trie of all but the very long ones."""
+    long = {i: word for i, word in enumerate(words) if len(word) > LONG_WORD}
+    words = [b"" if i in long else word for i, word in enumerate(words)] if long else words
     sizes = np.array([len(w) for w in words], dtype=np.int64)
     order = np.argsort(-sizes, kind="stable")  # the longest first: at each depth the words still going are a prefix
     joined = np.frombuffer(b"".join(words), np.uint8)
@@ -81,6 +114,8 @@ def count_words(words: list[bytes], vocabulary: Vocabulary) -> np.ndarray:
                                   for own, before in ((best, scores), (count, tokens), (own_hash, hashes)))
         done = slice(alive[depth] if depth < len(alive) else 0, n)
         out[order[done]] = count[node[done]]
+    for i, word in long.items():
+        out[i] = count_long_word(word, vocabulary)
     return out
 
 

@@ -34,3 +34,24 @@ def test_counts_of_a_real_vocabulary():
     words = [tc.WORD_START + w.encode() for w in ("the", "information", "ciónmente", "zzqx", "数据")]
     vocabulary = tc.Vocabulary(scores)
     assert tc.count_words(words, vocabulary).tolist() == [best_split(w, scores, vocabulary.lowest) for w in words]
+
+
+def test_very_long_words_count_alike(monkeypatch):
+    """Made-up words on both sides of the length limit, read in blocks that pieces straddle."""
+    draw = random.Random(5)
+    letters = lambda n: "".join(draw.choice("abcé") for _ in range(n)).encode()
+    vocabulary = tc.Vocabulary(scores := {letters(draw.randint(1, 6)): -draw.uniform(1, 9) for _ in range(80)})
+    words = [letters(n) for n in (1, 20, 39, 40, 41, 64, 65, 300, 700)] + [b"x" * 90]
+    expected = [best_split(w, scores, vocabulary.lowest) for w in words]
+    assert tc.count_words(words, vocabulary).tolist() == expected
+    monkeypatch.setattr(tc, "LONG_WORD", 40)
+    for block in (16, 64, 1000):
+        monkeypatch.setattr(tc, "LONG_BLOCK", block)
+        assert tc.count_words(words, vocabulary).tolist() == expected
+
+
+def test_a_word_of_a_megabyte():
+    scores = tc.ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary, part = tc.Vocabulary(scores), b"aGVsbG8gd29ybGQh"
+    one, many = tc.count_words([part * 1000, part * (1 << 16)], vocabulary).tolist()
+    assert abs(many / one - (1 << 16) / 1000) < 0.1
