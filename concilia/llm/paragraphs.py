@@ -154,9 +154,10 @@ def repeated_passages(rows: DataFrame, copies: DataFrame, lines: DataFrame) -> D
     ``copies`` names paragraphs of which an equal one is looked at elsewhere.  A passage is left out if fewer than
     LEAST_WORDS of its words lie outside the paragraphs in ``lines``.
     """
-    names = stored(map_batches(rows.select("_key", "text"), _names, "name long, _key long"), "names")
-    recurring = names.groupBy("name").count().where("count > 1")
-    wanted = names.join(recurring, "name", "left_semi").groupBy("_key").agg(F.collect_set("name").alias("names"))
+    # Names are made twice instead of being kept: nearly all of them occur once, and they take as much room as the texts.
+    names = map_batches(rows.select("_key", "text"), _names, "name long, _key long")
+    recurring = stored(names.groupBy("name").count().where("count > 1").select("name"), "recurring")
+    wanted = stored(names.join(recurring, "name", "left_semi").groupBy("_key").agg(F.collect_set("name").alias("names")), "wanted")
     copied = copies.groupBy("_key").agg(F.collect_set("paragraph").alias("copies"))
     texts = rows.join(wanted.join(copied, "_key", "left"), "_key").select("_key", "doc_id", "text", "names", F.coalesce("copies", F.array().cast("array<int>")).alias("copies"))
     kind = rows.schema["doc_id"].dataType.simpleString()
