@@ -14,12 +14,15 @@ import os
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.concilia.outputDir"
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders that ``stored`` made since the innermost ``stored_alone`` began.
+_STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -86,11 +89,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read single columns from it, and a lost executor costs no more than a re-read.
     """
     folder = run_scoped_dir(df.sparkSession, name)
+    made = _STEPS.get()
+    if made is not None:
+        made.append(folder)
     with shuffles_dropped(df.sparkSession):
         df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stored_alone(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stores what ``build`` returns, then removes the tables that ``build`` stored on its way.
+
+    For results of several steps whose intermediate tables would otherwise fill the shared folder.
+    """
+    steps: list[str] = []
+    outer = _STEPS.set(steps)
+    try:
+        result = build()
+    finally:
+        _STEPS.reset(outer)
+    result = stored(result, name)
+    for folder in steps:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def window_folder(spark: SparkSession, start: str | None, end: str | None, output_dir: str | None = None) -> str:
     """Folder of the report files of an audit over an explicit date window (not tied to a run date)."""
     label = f"{start or 'inicio'}_{end or 'fin'}"
