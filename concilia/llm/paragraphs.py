@@ -165,6 +165,12 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.ones(len(at), dtype=bool)
         new[1:] = (text[1:] != text[:-1]) | (at[1:] != at[:-1] + 1) | (source[1:] != source[:-1]) | (source_at[1:] != source_at[:-1] + 1)
         starts = np.flatnonzero(new)
+        # Words that keep repeating lead back to the same place again and again: that is one passage too.
+        n, own = np.diff(np.append(starts, len(at))), np.asarray(batch.column("_key"))[text[starts]]
+        back, stays = source_at[starts], (source[starts] == own) & (source_at[starts] == at[starts])
+        again = ((text[starts][1:] == text[starts][:-1]) & (at[starts][1:] == at[starts][:-1] + n[:-1]) & (source[starts][1:] == source[starts][:-1])
+                 & (back[1:] >= back[:-1]) & (back[1:] < back[:-1] + n[:-1]) & ~stays[1:] & ~stays[:-1])
+        starts = np.delete(starts, np.flatnonzero(again) + 1)
         sizes = np.diff(np.append(starts, len(at))) + LEAST_WORDS - 1
         yield pa.RecordBatch.from_arrays([batch.column("_key").take(pa.array(text[starts])), *map(pa.array, (at[starts], sizes, source[starts], source_at[starts]))],
                                          ["_key", "first_word", "n_words", "source", "source_at"])
@@ -206,7 +212,8 @@ def repeated_passages(rows: DataFrame, lines: DataFrame) -> DataFrame:
            .agg(F.collect_set(F.struct("at", "mask", "source", "source_at")).alias("stretches")))
     found = stored(map_batches(met, _passages, "_key long, first_word long, n_words long, source long, source_at long"), "passages")
     # The first occurrences of a passage's runs are neighbours, so one passage of the source holds them all.
-    kept = found.where("_key = source and first_word = source_at").select("source", F.col("first_word").alias("start"), (F.col("first_word") + F.col("n_words")).alias("end"))
+    kept = found.where("_key = source and first_word = source_at").select(
+        "source", F.col("first_word").alias("start"), (F.col("first_word") + F.col("n_words") - LEAST_WORDS + 1).alias("end"))
     covered = lines.groupBy("_key").agg(F.collect_set(F.struct("first_word", "n_words")).alias("covered"))
     inside = F.aggregate(F.coalesce("covered", F.array().cast("array<struct<first_word:long,n_words:long>>")), F.lit(0).cast("long"), lambda total, x: total + F.greatest(
         F.lit(0), F.least(x.first_word + x.n_words, F.col("first_word") + F.col("n_words")) - F.greatest(x.first_word, F.col("first_word"))))
@@ -248,7 +255,8 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     ``group_doc`` is the smallest doc_id of the group; the group's first member, by doc_id (null last) and place,
     stays.  Paragraphs are lines of at least LEAST_WORDS words and may recur with small changes.  Passages are runs of
     at least LEAST_WORDS words that recur exactly across line breaks or inside longer lines; ``paragraph`` is the line
-    they start in.  ``first_word`` counts the words of the text from 0.  Null texts have none.  Repeated rows are copies
+    they start in.  ``first_word`` counts the words of the text from 0.  Where words keep repeating, a passage that can go
+    overlaps the one that stays, whose words stay.  Null texts have none.  Repeated rows are copies
     too.
     """
     rows = keyed(docs.select("doc_id", "text"))

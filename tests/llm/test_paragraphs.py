@@ -59,3 +59,9 @@ def test_passages_inside_and_across_longer_lines_are_found(spark):
             (5, " ".join(_words(draw, 60) + least + _words(draw, 60))), (6, _broken(_words(draw, 35) + least + _words(draw, 31), 8)),
             (8, _broken(_words(draw, 10) + least[:19] + _words(draw, 10), 8))]
     assert _found(spark, rows) == [(3, 0, 40, 55, 3, False), (4, 0, 300, 55, 3, True), (5, 0, 60, 20, 5, False), (6, 4, 35, 20, 5, True)]
+
+
+def test_words_that_keep_repeating_make_one_passage(spark):
+    draw = random.Random(5)
+    rows = [(1, "ha " * 300), (2, " ".join(_words(draw, 30)) + "\n" + "tick tock " * 40), (3, " ".join(_words(draw, 30)))]
+    assert _found(spark, rows) == [(1, 0, 0, 20, 1, False), (1, 0, 1, 299, 1, True), (2, 1, 30, 21, 2, False), (2, 1, 32, 78, 2, True)]
