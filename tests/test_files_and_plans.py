@@ -6,8 +6,10 @@ import datetime as dt
 import decimal
 import os
 import tempfile
+from urllib.parse import urlparse
 
 from concilia.plans import gaps, reconcile, schedule, warehouse
+from concilia.session import stored, stored_alone
 from concilia.sources.delimited import read_delimited, run_folder_path, write_delimited
 
 
@@ -95,3 +97,18 @@ def test_only_bounded_tables_are_broadcast_by_hint(spark, small_dir):
     assert "BroadcastHashJoin" not in report and "SortMergeJoin" in report
     # The business calendar (one row per day of its range) is broadcast whatever the threshold.
     assert "BroadcastHashJoin" in shifted
+
+
+def test_stored_alone_removes_the_tables_stored_on_its_way(spark):
+    steps = []
+
+    def build():
+        steps.append(stored(spark.range(5), "step"))
+        return steps[0].where("id > 2")
+
+    earlier = stored(spark.range(2), "earlier")
+    files = earlier.inputFiles()
+    result = stored_alone(spark, "result", build)
+    assert sorted(r.id for r in result.collect()) == [3, 4]
+    assert earlier.inputFiles() == files and earlier.count() == 2
+    assert not any(os.path.exists(urlparse(f).path) for f in steps[0].inputFiles())
