@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concilia.plans.warehouse import PIVOT_REPORT_CELLS_SQL, WIDE_REPORT_COLUMNS, WIDE_REPORT_SQL, build_pivot, build_wide_report
+from concilia.session import ship_package
 
 #: Columns that come from the fund registry: repeated registry entries repeat report rows and differ only in these.
 REGISTRY_COLUMNS = ["nombre_tipo_patrimonio", "estado", "descrip_estado", "cerrado", "descrip_cerrado", "fecha_hasta_trans", "estado_real"]
@@ -18,6 +25,9 @@ AMOUNT = "decimal(38,6)"
 NEIGHBOUR_DAYS = 15
 LEAST_NEIGHBOURS = 10
 MOST_DEVIATIONS = 10
+#: Values that are sorted in one step (8 bytes each), and the day number of rows without a date.
+BLOCK_VALUES = 1 << 20
+NO_DAY = -(1 << 30)
 
 
 def monthly_figures(report: DataFrame) -> DataFrame:
@@ -42,9 +52,60 @@ def monthly_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_figures(build_wide_report(spark, data_dir))
 
 
-def median(values: Column, size: Column) -> Column:
-    """Median of an array of doubles in ascending order (of an even number, the mean of the middle two)."""
-    return (F.get(values, F.floor((size - 1) / 2).cast("int")) + F.get(values, F.floor(size / 2).cast("int"))) / 2
+def middle(rows: np.ndarray, row: np.ndarray, left: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Medians of sorted rows without one copy of a value ``left`` out (of an even number, the mean of the middle two); ``size`` values remain."""
+    low, high = ((np.where(rows[row, k] < left, rows[row, k], rows[row, k + 1])) for k in ((size - 1) // 2, size // 2))
+    return (low + high) / 2
+
+
+def deviations(value: np.ndarray, first: np.ndarray, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, the median of its neighbours and of their distances from it.
+
+    Day ``i`` has the ``rows[i]`` values from ``first[i]`` on, whose neighbours are the others among the values ``low[i]`` to
+    ``high[i]``.  They are sorted once a day, in blocks of days with about as many.
+    """
+    median, deviation, size = np.full(len(value), np.nan), np.full(len(value), np.nan), high - low
+    width = 1 << np.ceil(np.log2(size)).astype(np.int64)
+    for w in np.unique(width[size > LEAST_NEIGHBOURS]):
+        days = np.flatnonzero((width == w) & (size > LEAST_NEIGHBOURS))
+        for block in np.array_split(days, -(-len(days) * int(w) // BLOCK_VALUES)):
+            at = low[block][:, None] + np.arange(w)
+            around = np.sort(np.where(at < high[block][:, None], value[np.minimum(at, len(value) - 1)], np.inf), axis=1)
+            day = np.repeat(np.arange(len(block)), rows[block])
+            own = np.arange(len(day)) + np.repeat(first[block] - np.cumsum(rows[block]) + rows[block], rows[block])
+            others = size[block][day] - 1
+            median[own] = middle(around, day, value[own], others)
+            # Leaving out one value or another gives at most three medians a day.
+            seen = np.empty(len(day), np.complex128)
+            seen.real, seen.imag = day, median[own]
+            seen, which = np.unique(seen, return_inverse=True)
+            away = np.sort(np.abs(around[seen.real.astype(np.int64)] - seen.imag[:, None]), axis=1)
+            deviation[own] = middle(away, which, np.abs(value[own] - median[own]), others)
+    return median, deviation
+
+
+def _outliers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Outliers among rows sorted by series and day.  Only rows whose later neighbours may still come are held, with their earlier ones."""
+    held, judged = None, 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
+        if not held:
+            continue
+        new = np.zeros(len(held), dtype=bool)
+        for c in (held[name] for name in POSITION):
+            absent = np.asarray(c.is_null())
+            new[1:] |= np.asarray(pc.fill_null(pc.not_equal(c[1:], c[:-1]), False)) | (absent[1:] != absent[:-1])
+        place, value = (np.cumsum(new) << 32) + np.asarray(held["dia"]), np.asarray(held["valor"])
+        ready = len(held) if batch is None else max(judged, int(np.searchsorted(place, place[-1] - NEIGHBOUR_DAYS)))
+        days, first, rows = np.unique(place[judged:ready], return_index=True, return_counts=True)
+        low, high = np.searchsorted(place, days - NEIGHBOUR_DAYS), np.searchsorted(place, days + NEIGHBOUR_DAYS, side="right")
+        median, deviation = deviations(value, first + judged, rows, low, high)
+        found = np.flatnonzero(np.abs(value - median) > MOST_DEVIATIONS * deviation)
+        listed = held.drop_columns(["dia", "valor"]).take(pa.array(found))
+        yield from listed.append_column("mediana", pa.array(median[found])).append_column("desviacion", pa.array(deviation[found])).to_batches()
+        kept = int(np.searchsorted(place, place[ready] - NEIGHBOUR_DAYS)) if ready < len(held) else len(held)
+        held, judged = held.slice(kept), ready - kept
 
 
 def unit_value_outliers(cells: DataFrame) -> DataFrame:
@@ -53,17 +114,11 @@ def unit_value_outliers(cells: DataFrame) -> DataFrame:
     The measure is the median distance from the median, which single wrong values hardly move.  A row's neighbours are at
     most a month of values of one class of one fund.
     """
-    near = (Window.partitionBy(*POSITION).orderBy(F.datediff("fecha", F.lit("1970-01-01").cast("date")))
-            .rangeBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS))
-    value, size = F.col("vlr_unid").cast("double"), F.size("around")
-    around = cells.where(F.col("vlr_unid").isNotNull()).withColumn("value", value).withColumn("around", F.sort_array(F.collect_list("value").over(near)))
-    # The row's own value is one of them: take out one copy of it.
-    own = F.array_position("around", F.col("value")).cast("int")
-    others = F.concat(F.slice("around", F.lit(1), own - 1), F.slice("around", own + 1, size))
-    compared = (around.where(size > LEAST_NEIGHBOURS).withColumn("around", others).withColumn("mediana", median(F.col("around"), size))
-                .withColumn("around", F.array_sort(F.transform("around", lambda v: F.abs(v - F.col("mediana"))))).withColumn("desviacion", median(F.col("around"), size)))
-    return compared.where(F.abs(F.col("value") - F.col("mediana")) > MOST_DEVIATIONS * F.col("desviacion")).select(
-        "fecha", *POSITION, "nivel4", "vlr_unid", "mediana", "desviacion")
+    ship_package(cells.sparkSession)
+    values = cells.where(F.col("vlr_unid").isNotNull()).select(
+        "fecha", *POSITION, "nivel4", "vlr_unid", F.coalesce(F.unix_date("fecha"), F.lit(NO_DAY)).cast("long").alias("dia"), F.col("vlr_unid").cast("double").alias("valor"))
+    listed = values.drop("dia", "valor").withColumns({"mediana": F.lit(0.0), "desviacion": F.lit(0.0)}).schema
+    return values.repartition(*POSITION).sortWithinPartitions(*POSITION, "dia").mapInArrow(_outliers, listed)
 
 
 def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,26 @@ def test_outliers(spark, data_dir):
     check(market.measure_outliers(spark, data_dir), data_dir, market.MEASURE_OUTLIERS_SQL)
 
 
+def test_outliers_do_not_depend_on_batches(spark, small_dir):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        check(market.measure_outliers(spark, small_dir), small_dir, market.MEASURE_OUTLIERS_SQL)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_outliers_among_many_values_a_day(spark):
+    # Values made up for the test: 100 to 108 everywhere, but ten times that in three rows.
+    value = F.when(F.col("id").isin(5, 70_000, 119_999), 1000).otherwise(100 + F.col("id") % 9).cast("decimal(38,6)")
+    cells = spark.range(120_000).select(
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 40).cast("int")).alias("fecha"), F.lit(5).alias("tipo_entidad"), F.lit(1).alias("codigo_entidad"),
+        F.lit(7).cast("decimal(38,6)").alias("codigo_neg"), F.lit(None).cast("decimal(38,6)").alias("tipo_participa"), F.col("id").cast("int").alias("nivel4"), value.alias("vlr_unid"))
+    found = market.unit_value_outliers(cells)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["nivel4"], r["mediana"], r["desviacion"]) for r in found.collect()) == [(5, 104.0, 2.0), (70_000, 104.0, 2.0), (119_999, 104.0, 2.0)]
+
+
 def test_published_records_close_every_gap(spark, data_dir):
     records = publication.feed_publication(spark, data_dir, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert records.select("fecha_cargue").distinct().count() == 1
