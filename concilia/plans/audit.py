@@ -119,8 +119,10 @@ def audit_window(spark: SparkSession, w: DataFrame, f: DataFrame, folder: str, w
         .alias("missing_feed"),
     ).first()
     paths = {k: os.path.join(folder, v) for k, v in OUTPUT_FILES.items()}
-    mfw = missing_rows(f, F_SIDE, unmatched_identities(ids, keys, "right", gated=True)).select(*TYPED_FEED_COLUMNS)
-    mff = missing_rows(w, W_SIDE, unmatched_identities(ids, keys, "left", gated=True)).select(*NORMALIZED_COLUMNS)
+    # Stored on their own, the few unmatched identities are known to be small: they go to the rows, which stay where they are.
+    lone_f, lone_w = (stored(unmatched_identities(ids, keys, side, gated=True), "unmatched") for side in ("right", "left"))
+    mfw = missing_rows(f, F_SIDE, lone_f).select(*TYPED_FEED_COLUMNS)
+    mff = missing_rows(w, W_SIDE, lone_w).select(*NORMALIZED_COLUMNS)
     written = {"surplus": stats["differing"] > 0, "missing_from_warehouse": stats["missing_wh"] > 0,
                "missing_from_feed": stats["missing_feed"] > 0}
     summary = spark.createDataFrame(

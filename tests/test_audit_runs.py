@@ -6,9 +6,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck
 from concilia.plans import audit, gaps, reconcile, schedule
+from concilia.session import stored
 from concilia.sources.delimited import write_delimited
 
 
@@ -191,3 +193,29 @@ def test_a_full_audit_reads_the_raw_feed_once(spark, small_dir):
     stored_feed = audit.typed_by_year(spark, small_dir)
     direct = audit.read_sides(spark, small_dir, "2024-01-10", "2024-01-12", by_year=False)[1]
     assert audit.read_sides(spark, small_dir, "2024-01-10", "2024-01-12", by_year=False, feed=stored_feed)[1].exceptAll(direct).count() == 0
+
+
+def test_rows_stay_in_place_when_few_are_missing(spark, monkeypatch):
+    # Two sides made up for the test: 20,000 identities match and one on each side does not.
+    def side(cols, names, lone):
+        ids = spark.range(20_000).union(spark.range(lone, lone + 1))
+        known = {cols.date: F.lit("2024-01-02").cast("date"), cols.fund: F.col("id"), cols.entity_type: F.lit(5), cols.entity_code: F.lit(1), cols.share_class: F.lit(101)}
+        return ids.select(*[known.get(name, F.lit(None).cast("string")).alias(name) for name in names])
+
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(audit, "stored", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40000")
+    try:
+        w, f = side(audit.W_SIDE, audit.NORMALIZED_COLUMNS, 30_000), side(audit.F_SIDE, audit.TYPED_FEED_COLUMNS, 40_000)
+        manifest = {r["nombre"]: r["filas"] for r in audit.audit_window(spark, w, f, tempfile.mkdtemp(prefix="run-", dir="/tmp"), with_gaps=False).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert manifest["missing_from_warehouse"] == manifest["missing_from_feed"] == 1
+    for name in ("missing_from_warehouse", "missing_from_feed"):
+        assert "BroadcastHashJoin" in plans[name] and "SortMergeJoin" not in plans[name]
