@@ -9,6 +9,7 @@ group never costs all its pairs, and no link between groups is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ SHARED, WHOLE = 5, 4
 #: A shingle in this many documents is frequent; at most FREQUENT_MOST of them are told apart (8 bytes each per task).
 #: Both only steer the cost.
 FREQUENT = 16
-FREQUENT_MOST = 1 << 20
+FREQUENT_MOST = 1 << 22
 #: Members of a group that the others are compared with first.
 HUBS = 4
 #: Another turn with other such members follows while at least one in this many comparisons finds a link.
@@ -37,6 +38,8 @@ PARTNERS_PER_TASK_GROUP = 256
 #: A shingle shared by more sets than this makes them a crowd, which is compared in blocks instead of pair by pair.
 CROWD = 32
 BLOCK_SETS = 500
+#: Shingles that two blocks are compared by at once (4 bytes for each and every set).
+BLOCK_SHINGLES = 4096
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -160,6 +163,29 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_batches(ordered, _compare, "a long, b long")
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` (rows) shares with each one of ``right`` (columns)."""
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])) for sets in (left, right)]
+    both = np.intersect1d(*[np.unique(values) for values, _ in sides], assume_unique=True)
+    shared = np.zeros((len(left), len(right)), np.float32)
+    if not len(both):
+        return shared
+    places = []
+    for values, owner in sides:
+        at = np.minimum(np.searchsorted(both, values), len(both) - 1)
+        held = both[at] == values
+        order = np.argsort(at[held], kind="stable")
+        places.append((at[held][order], owner[held][order]))
+    for first in range(0, len(both), BLOCK_SHINGLES):
+        holds = []
+        for (at, owner), n in zip(places, shared.shape, strict=True):
+            a, b = np.searchsorted(at, (first, first + BLOCK_SHINGLES))
+            holds.append(np.zeros((n, min(BLOCK_SHINGLES, len(both) - first)), np.float32))
+            holds[-1][owner[a:b], at[a:b] - first] = 1
+        shared += holds[0] @ holds[1].T
+    return shared
+
+
 def _links_between(group: pa.Table) -> pa.Table:
     """Links that join the sets of two blocks, or of one with itself; one for each two parts that they connect."""
     ids, low = np.asarray(group.column("set_id")), np.asarray(group.column("block")) == group.column("low")[0].as_py()
@@ -168,12 +194,12 @@ def _links_between(group: pa.Table) -> pa.Table:
         sets += np.split(values, bounds[1:-1])
     left = np.flatnonzero(low)
     right = left if low.all() else np.flatnonzero(~low)
-    sizes, joined = np.array([len(sets[j]) for j in right]), np.concatenate([sets[j] for j in right])
-    starts, part, found = np.cumsum(sizes) - sizes, np.arange(len(ids)), []
-    for i in left:
-        own = sets[i]
-        shared = np.add.reduceat(own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined, starts, dtype=np.int64)
-        for j in right[SHARED * shared >= WHOLE * (len(own) + sizes - shared)]:
+    sizes, part, found = np.array([len(x) for x in sets]), np.arange(len(ids)), []
+    shared = _common([sets[i] for i in left], [sets[j] for j in right]).astype(np.int64)
+    similar = SHARED * shared >= WHOLE * (sizes[left][:, None] + sizes[right] - shared)
+    for i, linked in zip(left, similar, strict=True):
+        near = right[linked]
+        for j in near[part[near] != part[i]]:
             if part[i] != part[j]:
                 part[part == part[j]] = part[i]
                 found.append((ids[i], ids[j]))
@@ -191,6 +217,23 @@ def links_in_crowds(crowds: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.groupBy("root", "low", "high").applyInArrow(_links_between, "a long, b long")
 
 
+def telling_shingles(left: DataFrame) -> DataFrame:
+    """Each set's shared shingles without those in the most sets (``spared``: how many), as far as no partner in another group is lost.
+
+    Similar sets share at least ``need`` shingles.  With all shingles in one order, both sets can go without their last
+    ones as long as these are fewer than that, and still share the rest.  Half of them go: mostly passages that many
+    unrelated texts quote.
+    """
+    # Sizes of similar sets differ by a factor of 1.25 at most, so their bands are the same or neighbours.
+    near, own = Window.partitionBy("shingle").orderBy("band").rangeBetween(-1, 1), Window.partitionBy("set_id")
+    met = (left.withColumn("band", F.floor(F.log("n") / math.log(1.3)).cast("int")).withColumn("size", F.count("*").over(Window.partitionBy("shingle")))
+           .withColumn("asked", F.min("need").over(near)).withColumn("low", F.min("in_group").over(near)).withColumn("high", F.max("in_group").over(near))
+           .where("low < high"))
+    return (met.withColumn("place", F.row_number().over(own.orderBy("size", "shingle"))).withColumn("held", F.count("*").over(own))
+            .withColumn("asked", F.min("asked").over(own)).where("held >= asked and place <= held - asked div 2")
+            .select("shingle", "set_id", "n", "need", F.expr("asked div 2").alias("spared"), "in_group"))
+
+
 def linked_groups(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """``set_id`` and ``root`` (smallest set_id reachable over links) of all sets that link with another one.
 
@@ -211,19 +254,20 @@ def linked_groups(shared: DataFrame, texts: DataFrame) -> DataFrame:
         grouped = left.drop("in_group").join(groups, "set_id", "left").withColumn("in_group", F.coalesce("in_group", "set_id"))
         several = grouped.groupBy("shingle").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low < high").select("shingle")
         left, turn = stored(grouped.join(several, "shingle"), "between"), turn + 1
-        if found.count() * WORTHWHILE < pairs.count() or left.isEmpty():
+        if found.count() * WORTHWHILE <= pairs.count() or left.isEmpty():
             break
     size = Window.partitionBy("shingle")
+    left = stored(telling_shingles(left), "telling")
     left = left.withColumn("size", F.count("*").over(size)).withColumn("first", F.min("set_id").over(size))
     crowded = left.where(F.col("size") > CROWD).select(F.col("set_id").alias("a"), F.col("first").alias("b"))
     links = links.unionByName(links_in_crowds(connected_components(crowded), texts))
     # Pairs that meet in any crowded list are settled; the others share short lists only.
     left = stored(left.where(F.col("size") <= CROWD).drop("size", "first"), "short")
-    right = left.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "need", "in_group")])
+    right = left.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "need", "spared", "in_group")])
     between = (left.join(right, "shingle")
                .where((F.col("set_id") < F.col("set_id_b")) & (F.col("in_group") != F.col("in_group_b"))
                       & (SHARED * F.least("n", "n_b") >= WHOLE * F.greatest("n", "n_b")))
-               .groupBy("set_id", "set_id_b").agg(F.count("*").alias("common"), F.first(F.least("need", "need_b")).alias("need"))
+               .groupBy("set_id", "set_id_b").agg(F.count("*").alias("common"), F.first(F.least("need", "need_b") - F.greatest("spared", "spared_b")).alias("need"))
                .where("common >= need").select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b")))
     links = links.unionByName(similar_pairs(stored(between, "pairs"), texts))
     return connected_components(links).withColumnRenamed("node", "set_id")

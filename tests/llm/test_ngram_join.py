@@ -54,6 +54,25 @@ def test_same_groups_as_all_pairs(spark, seed, monkeypatch):
     assert sorted(map(tuple, got)) == components_by_all_pairs(rows)
 
 
+def test_crowds_compared_in_blocks_lose_no_link(spark, monkeypatch):
+    for name, value in {"FREQUENT": 1 << 20, "CROWD": 3, "BLOCK_SETS": 7, "HUBS": 1}.items():
+        monkeypatch.setattr(ngram_join, name, value)
+    rows = corpus(4)
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == components_by_all_pairs(rows)
+
+
+def test_one_quoted_passage_makes_no_crowd_of_unrelated_texts(spark, monkeypatch):
+    crowds, compare = [], ngram_join.links_in_crowds
+    monkeypatch.setattr(ngram_join, "links_in_crowds", lambda sets, texts: crowds.append(sets.count()) or compare(sets, texts))
+    # Sets 2k and 2k + 1 share three shingles of their own; shingle 0 is in all of them.
+    shared = [(s, i, 100, 4) for i in range(80) for s in (0, *(1000 + 3 * (i // 2) + k for k in range(3)))]
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(104))) for i in range(80)]
+    groups = ngram_join.linked_groups(spark.createDataFrame(shared, "shingle long, set_id long, n long, need int"),
+                                      spark.createDataFrame(texts, "set_id long, text string"))
+    assert groups.count() == 0 and crowds == [0]
+
+
 def test_repeated_and_null_ids_lose_no_link(spark):
     # Made-up texts: two different ones share an id, and each has a near copy; one copy has no id.
     texts = [" ".join(f"{c}{k}" for k in range(60)) for c in "ab"]
